@@ -251,3 +251,107 @@ def homeroom_mark_corrections(spark: SparkSession, tables_dir: str) -> DataFrame
         read_table(spark, tables_dir, "homeroom_mark_import"),
         IMPORT_WINDOW,
     )
+
+
+# Jobs that write tables ----------------------------------------------------------
+
+def _folder(spark: SparkSession, job: str, *parts: str) -> str:
+    import os
+
+    from rollcall.sources.storage import job_dir
+
+    return os.path.join(job_dir(spark, job), *parts)
+
+
+def class_mark_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw lesson register into a clean date-partitioned mark table."""
+    from rollcall.sources import marks
+    from rollcall.sources.tables import CLASS_ATTENDANCE_SCHEMA, CLASS_MARK_KEY, table_path
+
+    return marks.load_marks(
+        spark, table_path(tables_dir, "class_attendance"), CLASS_ATTENDANCE_SCHEMA, CLASS_MARK_KEY,
+        _folder(spark, "class_mark_load", "class_marks"), _folder(spark, "class_mark_load", "quarantine"),
+    )
+
+
+def homeroom_mark_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw homeroom register into a clean date-partitioned mark table."""
+    from rollcall.sources import marks
+    from rollcall.sources.tables import HOMEROOM_ATTENDANCE_SCHEMA, HOMEROOM_MARK_KEY, table_path
+
+    return marks.load_marks(
+        spark, table_path(tables_dir, "homeroom_attendance"), HOMEROOM_ATTENDANCE_SCHEMA, HOMEROOM_MARK_KEY,
+        _folder(spark, "homeroom_mark_load", "homeroom_marks"), _folder(spark, "homeroom_mark_load", "quarantine"),
+    )
+
+
+def student_roster_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the roster batch into the student table and write the refreshed table."""
+    from rollcall.sources.tables import STUDENT_SCHEMA
+
+    path = _folder(spark, "student_roster_refresh", "student")
+    refreshed = refresh.refresh_roster(read_table(spark, tables_dir, "student"), read_table(spark, tables_dir, "student_import"))
+    refreshed.write.mode("overwrite").parquet(path)
+    return spark.read.schema(STUDENT_SCHEMA).parquet(path)
+
+
+def _mark_refresh(spark: SparkSession, tables_dir: str, register: str, batch: str, job: str) -> DataFrame:
+    from rollcall.sources import marks
+    from rollcall.sources.tables import CLASS_MARK_KEY, HOMEROOM_MARK_KEY, SCHEMAS
+
+    keys = CLASS_MARK_KEY if register == "class_attendance" else HOMEROOM_MARK_KEY
+    path = _folder(spark, job, register)
+    # The mark table to refresh starts as a copy of the given register.
+    marks.write_mark_table(read_table(spark, tables_dir, register), path)
+    return marks.refresh_mark_table(
+        spark, path, SCHEMAS[register], read_table(spark, tables_dir, batch), keys, IMPORT_WINDOW
+    )
+
+
+def class_mark_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the import fortnight's lesson marks with the re-imported batch."""
+    return _mark_refresh(spark, tables_dir, "class_attendance", "class_mark_import", "class_mark_refresh")
+
+
+def homeroom_mark_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the import fortnight's homeroom marks with the re-imported batch."""
+    return _mark_refresh(spark, tables_dir, "homeroom_attendance", "homeroom_mark_import", "homeroom_mark_refresh")
+
+
+def class_records_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the school year's class records as a plain CSV; returns its data lines."""
+    from rollcall.plans.bundles import write_class_records_csv
+    from rollcall.sources.exports import read_lines
+
+    path = _folder(spark, "class_records_csv_export", "class_records_csv")
+    header = write_class_records_csv(_class_records(spark, tables_dir), path)
+    return read_lines(spark, path, header)
+
+
+def reconciliation_spreadsheet_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the homeroom-attended, class-absent rule as a spreadsheet CSV; returns its data lines."""
+    from rollcall.plans.bundles import write_spreadsheet_csv
+    from rollcall.sources.exports import read_lines
+
+    path = _folder(spark, "reconciliation_spreadsheet_csv", reconcile.HR_ATTENDED_CLASS_ABSENT)
+    flagged = reconcile.flagged_days(_register_days(spark, tables_dir), reconcile.HR_ATTENDED_CLASS_ABSENT)
+    header, _ = write_spreadsheet_csv(flagged, reconcile.HR_ATTENDED_CLASS_ABSENT, path)
+    return read_lines(spark, path, header)
+
+
+def class_report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from rollcall.plans.bundles import class_report_bundle as bundle
+
+    return bundle(read_tables(spark, tables_dir), SCHOOL_YEAR, _folder(spark, "class_report_bundle"))
+
+
+def homeroom_report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from rollcall.plans.bundles import homeroom_report_bundle as bundle
+
+    return bundle(read_tables(spark, tables_dir), SCHOOL_YEAR, _folder(spark, "homeroom_report_bundle"))
+
+
+def reconciliation_report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from rollcall.plans.bundles import reconciliation_report_bundle as bundle
+
+    return bundle(read_tables(spark, tables_dir), SCHOOL_YEAR, _folder(spark, "reconciliation_report_bundle"))

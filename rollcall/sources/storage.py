@@ -18,9 +18,7 @@ APP_FOLDER = "rollcall"
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder (`spark.checkpoint.dir`)."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
