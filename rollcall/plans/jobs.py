@@ -355,3 +355,72 @@ def reconciliation_report_bundle(spark: SparkSession, tables_dir: str) -> DataFr
     from rollcall.plans.bundles import reconciliation_report_bundle as bundle
 
     return bundle(read_tables(spark, tables_dir), SCHOOL_YEAR, _folder(spark, "reconciliation_report_bundle"))
+
+
+# Streaming jobs --------------------------------------------------------------------
+
+def _stream_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Progress and result folder of a streaming job, one per input folder, so that
+    re-running on the same input resumes where the last run stopped."""
+    import hashlib
+
+    return _folder(spark, job, hashlib.sha1(tables_dir.encode()).hexdigest()[:16])
+
+
+def _streamed_tables(spark: SparkSession, tables_dir: str):
+    from rollcall.sources.tables import SCHEMAS
+    from rollcall.streaming.marks import read_stream
+
+    tables = read_tables(spark, tables_dir)
+    return tables.with_marks(
+        class_attendance=read_stream(spark, tables_dir, SCHEMAS["class_attendance"], "class_attendance.parquet"),
+        homeroom_attendance=read_stream(spark, tables_dir, SCHEMAS["homeroom_attendance"], "homeroom_attendance.parquet"),
+    )
+
+
+def class_mark_import_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the streamed lesson-mark import into a current mark table (newest version wins)."""
+    import os
+
+    from rollcall.sources.tables import SCHEMAS
+    from rollcall.streaming.marks import read_stream, upsert_mark_stream
+
+    folder = _stream_folder(spark, "class_mark_import_stream_upsert", tables_dir)
+    arrivals = read_stream(spark, tables_dir, SCHEMAS["class_mark_import"], "class_mark_import.parquet")
+    return upsert_mark_stream(arrivals, os.path.join(folder, "marks"), os.path.join(folder, "progress"))
+
+
+def class_status_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running counts of lesson marks per date and status over the streamed register."""
+    import os
+
+    from rollcall.sources.tables import SCHEMAS
+    from rollcall.streaming.marks import read_stream, stream_status_counts
+
+    folder = _stream_folder(spark, "class_status_stream_counts", tables_dir)
+    marks = read_stream(spark, tables_dir, SCHEMAS["class_attendance"], "class_attendance.parquet")
+    return stream_status_counts(marks, os.path.join(folder, "counts"), os.path.join(folder, "progress"))
+
+
+def daily_register_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student-day register counts maintained from both streamed registers."""
+    import os
+
+    from rollcall.streaming.marks import stream_daily_register_counts
+
+    folder = _stream_folder(spark, "daily_register_counts_stream", tables_dir)
+    return stream_daily_register_counts(
+        _streamed_tables(spark, tables_dir), os.path.join(folder, "counts"), os.path.join(folder, "progress")
+    )
+
+
+def register_disagreement_stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for student-days whose registers disagree, maintained from both streamed registers."""
+    import os
+
+    from rollcall.streaming.marks import stream_disagreement_alerts
+
+    folder = _stream_folder(spark, "register_disagreement_stream_alerts", tables_dir)
+    return stream_disagreement_alerts(
+        _streamed_tables(spark, tables_dir), os.path.join(folder, "alerts"), os.path.join(folder, "progress")
+    )
