@@ -10,37 +10,51 @@ import os
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-STUDENT_SCHEMA = StructType.fromDDL(
-    "id BIGINT, student_id STRING, display_name STRING, class_grade STRING, "
-    "class_grade_number INT, year_group_id BIGINT, homeroom_advisor_id BIGINT"
-)
-TEACHER_SCHEMA = StructType.fromDDL("id BIGINT, full_name STRING")
-YEAR_GROUP_SCHEMA = StructType.fromDDL("id BIGINT, name STRING, program STRING")
-SCHOOL_CLASS_SCHEMA = StructType.fromDDL(
-    "id BIGINT, name STRING, program_code STRING, archived BOOLEAN"
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
 )
-MEMBERSHIP_SCHEMA = StructType.fromDDL("class_id BIGINT, user_id BIGINT, deleted_at TIMESTAMP_NTZ")
-CLASS_ATTENDANCE_SCHEMA = StructType.fromDDL(
-    "student_id BIGINT, class_id BIGINT, date DATE, period INT, status STRING, note STRING"
-)
-HOMEROOM_ATTENDANCE_SCHEMA = StructType.fromDDL(
-    "student_id BIGINT, year_group_id BIGINT, date DATE, status STRING, note STRING"
+
+
+def schema_of(*fields: tuple[str, DataType]) -> StructType:
+    """A flat schema of nullable columns."""
+    return StructType([StructField(name, kind, True) for name, kind in fields])
+
+
+_STUDENT_FIELDS = (
+    ("id", LongType()), ("student_id", StringType()), ("display_name", StringType()),
+    ("class_grade", StringType()), ("class_grade_number", IntegerType()), ("year_group_id", LongType()),
+    ("homeroom_advisor_id", LongType()),
 )
-STUDENT_IMPORT_SCHEMA = StructType.fromDDL(
-    "id BIGINT, student_id STRING, display_name STRING, class_grade STRING, "
-    "class_grade_number INT, year_group_id BIGINT, homeroom_advisor_id BIGINT, "
-    "imported_at TIMESTAMP_NTZ"
+_CLASS_MARK_FIELDS = (
+    ("student_id", LongType()), ("class_id", LongType()), ("date", DateType()), ("period", IntegerType()),
+    ("status", StringType()), ("note", StringType()),
 )
-CLASS_MARK_IMPORT_SCHEMA = StructType.fromDDL(
-    "student_id BIGINT, class_id BIGINT, date DATE, period INT, status STRING, note STRING, "
-    "imported_at TIMESTAMP_NTZ"
+_HOMEROOM_MARK_FIELDS = (
+    ("student_id", LongType()), ("year_group_id", LongType()), ("date", DateType()),
+    ("status", StringType()), ("note", StringType()),
 )
-HOMEROOM_MARK_IMPORT_SCHEMA = StructType.fromDDL(
-    "student_id BIGINT, year_group_id BIGINT, date DATE, status STRING, note STRING, "
-    "imported_at TIMESTAMP_NTZ"
+_IMPORTED_AT = ("imported_at", TimestampNTZType())
+
+STUDENT_SCHEMA = schema_of(*_STUDENT_FIELDS)
+TEACHER_SCHEMA = schema_of(("id", LongType()), ("full_name", StringType()))
+YEAR_GROUP_SCHEMA = schema_of(("id", LongType()), ("name", StringType()), ("program", StringType()))
+SCHOOL_CLASS_SCHEMA = schema_of(
+    ("id", LongType()), ("name", StringType()), ("program_code", StringType()), ("archived", BooleanType())
 )
+MEMBERSHIP_SCHEMA = schema_of(("class_id", LongType()), ("user_id", LongType()), ("deleted_at", TimestampNTZType()))
+CLASS_ATTENDANCE_SCHEMA = schema_of(*_CLASS_MARK_FIELDS)
+HOMEROOM_ATTENDANCE_SCHEMA = schema_of(*_HOMEROOM_MARK_FIELDS)
+STUDENT_IMPORT_SCHEMA = schema_of(*_STUDENT_FIELDS, _IMPORTED_AT)
+CLASS_MARK_IMPORT_SCHEMA = schema_of(*_CLASS_MARK_FIELDS, _IMPORTED_AT)
+HOMEROOM_MARK_IMPORT_SCHEMA = schema_of(*_HOMEROOM_MARK_FIELDS, _IMPORTED_AT)
 
 SCHEMAS: dict[str, StructType] = {
     "student": STUDENT_SCHEMA,

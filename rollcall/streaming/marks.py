@@ -22,12 +22,12 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from rollcall.functions.calendar import SCHOOL_YEAR, AttendanceWindow
 from rollcall.operators import reconcile, records
 from rollcall.operators.refresh import latest_versions
-from rollcall.sources.tables import CLASS_MARK_KEY, AttendanceTables
+from rollcall.sources.tables import CLASS_MARK_KEY, AttendanceTables, schema_of
 
 BATCH = "batch_id"
 
@@ -120,7 +120,7 @@ def stream_status_counts(marks: DataFrame, table_path: str, progress_path: str)
         .groupBy("date", "status")
         .agg(F.count(F.lit(1)).alias("marks"))
     )
-    schema = _versioned(StructType.fromDDL("date DATE, status STRING, marks BIGINT"))
+    schema = _versioned(schema_of(("date", DateType()), ("status", StringType()), ("marks", LongType())))
 
     def merge(df: DataFrame, batch_id: int) -> None:
         merge_into_date_table(_with_batch(df, batch_id), table_path, schema, ["date", "status"], BATCH)
@@ -136,9 +136,9 @@ def _streamed_counts(tables: AttendanceTables, window: AttendanceWindow, absent_
     return reconcile.daily_register_counts(days)
 
 
-COUNTS_SCHEMA = StructType.fromDDL(
-    "student_id STRING, date DATE, classes_not_absent BIGINT, classes_absent BIGINT, "
-    "homeroom_not_absent BIGINT, homeroom_absent BIGINT"
+COUNTS_SCHEMA = schema_of(
+    ("student_id", StringType()), ("date", DateType()), ("classes_not_absent", LongType()),
+    ("classes_absent", LongType()), ("homeroom_not_absent", LongType()), ("homeroom_absent", LongType()),
 )
 
 
@@ -161,8 +161,9 @@ def stream_daily_register_counts(
     return read_date_table(tables.student.sparkSession, table_path, schema).drop(BATCH)
 
 
-ALERT_SCHEMA = StructType.fromDDL(
-    "rule STRING, date DATE, student_id STRING, class_count BIGINT, active BOOLEAN"
+ALERT_SCHEMA = schema_of(
+    ("rule", StringType()), ("date", DateType()), ("student_id", StringType()),
+    ("class_count", LongType()), ("active", BooleanType()),
 )
 
 
