@@ -76,9 +76,15 @@ def register_days(class_records: DataFrame, homeroom_records: DataFrame, absent_
         F.count_if(hr & is_absent).alias("homeroom_absent"),
         F.collect_list(F.when(cls & is_absent, F.col("lesson"))).alias("absent_classes"),
         F.collect_list(F.when(cls & ~is_absent, F.col("lesson"))).alias("attended_classes"),
-        F.first(F.when(hr & is_absent, F.col("homeroom")), ignorenulls=True).alias("hr_absent"),
-        F.first(F.when(hr & ~is_absent, F.col("homeroom")), ignorenulls=True).alias("hr_attended"),
-    )
+        # A rule needs exactly one homeroom mark of a side, so keep the list and
+        # read its first element: a list aggregate stays hash-based, unlike
+        # first() over a struct, which forces a sort-based aggregation.
+        F.collect_list(F.when(hr & is_absent, F.col("homeroom"))).alias("hr_absent_marks"),
+        F.collect_list(F.when(hr & ~is_absent, F.col("homeroom"))).alias("hr_attended_marks"),
+    ).withColumns({
+        "hr_absent": F.try_element_at("hr_absent_marks", F.lit(1)),
+        "hr_attended": F.try_element_at("hr_attended_marks", F.lit(1)),
+    }).drop("hr_absent_marks", "hr_attended_marks")
 
 
 def daily_register_counts(days: DataFrame) -> DataFrame:

@@ -82,15 +82,15 @@ def margin_table(
     """
     rows, cols = list(row_keys), list(col_keys)
     base = records.dropna(subset=rows + cols)
-    counts = base.groupBy(*rows, *cols).agg(F.count(F.lit(1)).alias("marks"))
+    # Pre-aggregated cell counts, then gathered by column key so that the exploded
+    # complete grid and the counts meet in the same partitions.
+    counts = base.groupBy(*rows, *cols).agg(F.count(F.lit(1)).alias("marks")).repartition(*cols)
     row_combos = counts.select(F.array_sort(F.collect_set(F.struct(*rows)))).scalar()
-    per_col = counts.groupBy(*cols).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.struct(*rows), "marks"))).alias("by_row")
+    grid = counts.select(*cols).distinct().select(*cols, F.explode(row_combos).alias("row")).select(
+        *[F.col(f"row.{r}").alias(r) for r in rows], *cols
     )
-    cells = per_col.select(*cols, "by_row", F.explode(row_combos).alias("row")).select(
-        *[F.col(f"row.{r}").alias(r) for r in rows],
-        *cols,
-        F.coalesce(F.try_element_at("by_row", F.col("row")), F.lit(0)).alias("marks"),
+    cells = grid.join(counts, rows + cols, "left").select(
+        *rows, *cols, F.coalesce(F.col("marks"), F.lit(0)).alias("marks")
     )
     summed = cells.groupingSets([rows + cols, rows, cols, []], *rows, *cols).agg(
         F.sum("marks").cast("bigint").alias("marks"),
