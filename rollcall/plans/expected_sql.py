@@ -440,6 +440,37 @@ SELECT * FROM rows WHERE ({key_list}) IN (SELECT ({key_list}) FROM rows GROUP BY
 CLASS_MARK_LOAD_SQL = _mark_load("class_attendance", _CLASS_KEY.split(", "))
 HOMEROOM_MARK_LOAD_SQL = _mark_load("homeroom_attendance", _HOMEROOM_KEY.split(", "))
 
+ROSTER_INTEGRITY_CHECKS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM student),
+m AS (SELECT DISTINCT * FROM membership),
+c AS (SELECT DISTINCT * FROM class_attendance),
+h AS (SELECT DISTINCT * FROM homeroom_attendance)
+SELECT 'student_no_advisor' AS "check", CAST(count(*) AS BIGINT) AS offending_rows FROM s WHERE homeroom_advisor_id IS NULL
+UNION ALL SELECT 'student_unknown_advisor', count(*) FROM s
+  WHERE homeroom_advisor_id IS NOT NULL AND homeroom_advisor_id NOT IN (SELECT id FROM teacher)
+UNION ALL SELECT 'student_unknown_year_group', count(*) FROM s
+  WHERE year_group_id IS NULL OR year_group_id NOT IN (SELECT id FROM year_group)
+UNION ALL SELECT 'student_null_grade_no', count(*) FROM s WHERE class_grade_number IS NULL
+UNION ALL SELECT 'class_archived_null', count(*) FROM (SELECT DISTINCT * FROM school_class) WHERE archived IS NULL
+UNION ALL SELECT 'membership_unknown_student', count(*) FROM m
+  WHERE NOT EXISTS (SELECT 1 FROM student x WHERE x.id = m.user_id)
+UNION ALL SELECT 'membership_unknown_class', count(*) FROM m
+  WHERE NOT EXISTS (SELECT 1 FROM school_class x WHERE x.id = m.class_id)
+UNION ALL SELECT 'membership_duplicate_live', count(*) FROM (
+  SELECT class_id, user_id FROM membership WHERE deleted_at IS NULL GROUP BY ALL HAVING count(*) >= 2)
+UNION ALL SELECT 'class_mark_unknown_student', count(*) FROM c
+  WHERE NOT EXISTS (SELECT 1 FROM student x WHERE x.id = c.student_id)
+UNION ALL SELECT 'class_mark_unknown_class', count(*) FROM c
+  WHERE NOT EXISTS (SELECT 1 FROM school_class x WHERE x.id = c.class_id)
+UNION ALL SELECT 'class_mark_no_live_membership', count(*) FROM c
+  WHERE NOT EXISTS (SELECT 1 FROM membership x WHERE x.class_id = c.class_id AND x.user_id = c.student_id
+                    AND x.deleted_at IS NULL)
+UNION ALL SELECT 'homeroom_mark_unknown_student', count(*) FROM h
+  WHERE NOT EXISTS (SELECT 1 FROM student x WHERE x.id = h.student_id)
+UNION ALL SELECT 'homeroom_mark_other_year_group', count(*) FROM h
+  WHERE EXISTS (SELECT 1 FROM student x WHERE x.id = h.student_id)
+    AND NOT EXISTS (SELECT 1 FROM student x WHERE x.id = h.student_id AND x.year_group_id = h.year_group_id)"""
+
 # Query name -> SQL, for every job whose result SQL states exactly.
 EXPECTED_SQL: dict[str, str] = {
     "weekly_absence_leaders": WEEKLY_ABSENCE_LEADERS_SQL,
@@ -487,4 +518,5 @@ EXPECTED_SQL: dict[str, str] = {
     "homeroom_mark_corrections": HOMEROOM_MARK_CORRECTIONS_SQL,
     "class_mark_load": CLASS_MARK_LOAD_SQL,
     "homeroom_mark_load": HOMEROOM_MARK_LOAD_SQL,
+    "roster_integrity_checks": ROSTER_INTEGRITY_CHECKS_SQL,
 }

@@ -424,3 +424,10 @@ def register_disagreement_stream_alerts(spark: SparkSession, tables_dir: str) ->
     return stream_disagreement_alerts(
         _streamed_tables(spark, tables_dir), os.path.join(folder, "alerts"), os.path.join(folder, "progress")
     )
+
+
+def roster_integrity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count roster and register rows that break the references the reports rely on."""
+    from rollcall.operators.integrity import roster_integrity_checks as checks
+
+    return checks(read_tables(spark, tables_dir))
