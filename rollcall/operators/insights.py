@@ -75,7 +75,8 @@ def members_never_marked(tables: AttendanceTables, class_records: DataFrame) ->
     classes = tables.school_class.where(F.col("archived") == F.lit(False)).select(
         F.col("id").alias("class_key"), F.col("name").alias("class_name")
     )
-    marked = class_records.select("student_key", "class_key")
+    # Distinct pairs are pre-aggregated before the shuffle: far fewer than marks.
+    marked = class_records.select("student_key", "class_key").distinct()
     return (
         enrolments.join(students, "student_key")
         .join(classes, "class_key")

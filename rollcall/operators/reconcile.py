@@ -136,8 +136,8 @@ def flagged_days_by_student(days: DataFrame, homeroom_records: DataFrame, rule:
 
     The details come from every homeroom record of the same side (absent, or not
     absent) of that student anywhere in the window, so a flagged day repeats once
-    per distinct combination of details. This reproduces the original report's
-    repeated rows; identical rows appear once.
+    per distinct combination of details (the student-matched layout of the
+    disagreement report); identical rows appear once.
     """
     absent = F.col("status") == F.lit(absent_status)
     side = absent if rule == HR_ABSENT_CLASS_ATTENDED else ~absent
