@@ -76,3 +76,46 @@ def test_status_counts_count_repeated_rows_once_across_restarts(spark, scratch_d
     got = sorted((r.date, r.status, r.marks) for r in result.collect())
     assert got == sorted((r.date, r.status, r.marks) for r in rerun.collect())
     assert got == [(d1, "Present", 2), (d2, "Absent", 1), (d2, "absent", 1)]
+
+
+HOMEROOM_ARROW = _arrow_schema([
+    ("student_id", pa.int64()), ("year_group_id", pa.int64()), ("date", pa.date32()),
+    ("status", pa.string()), ("note", pa.string()),
+])
+
+
+def test_alerts_follow_the_registers_and_retract(spark, scratch_dir):
+    from streaming_roster import roster_tables
+
+    from rollcall.functions.calendar import AttendanceWindow
+    from rollcall.streaming.marks import stream_daily_register_counts, stream_disagreement_alerts
+
+    day = D(2026, 5, 4)
+    window = AttendanceWindow.of("2026-05-04", "2026-05-08")
+    lessons, homerooms = os.path.join(scratch_dir, "lessons"), os.path.join(scratch_dir, "homerooms")
+    alerts, counts = os.path.join(scratch_dir, "alerts"), os.path.join(scratch_dir, "counts")
+
+    def run():
+        tables = roster_tables(spark).with_marks(
+            class_attendance=read_stream(spark, lessons, SCHEMAS["class_attendance"]),
+            homeroom_attendance=read_stream(spark, homerooms, SCHEMAS["homeroom_attendance"]),
+        )
+        found = stream_disagreement_alerts(tables, alerts, os.path.join(scratch_dir, "p_alerts"), window)
+        tally = stream_daily_register_counts(tables, counts, os.path.join(scratch_dir, "p_counts"), window)
+        return sorted(tuple(r) for r in found.collect()), sorted(tuple(r) for r in tally.collect())
+
+    # Present in homeroom, absent from a lesson: flagged.
+    _arrive(homerooms, "h0.parquet", [(1, 1, day, "Present", None)], HOMEROOM_ARROW)
+    _arrive(lessons, "c0.parquet", [(1, 1, day, 1, "Absent", None)], CLASS_ARROW)
+    found, tally = run()
+    assert found == [("homeroom_attended_class_absent", day, "007", 1)]
+    assert tally == [("007", day, 0, 1, 1, 0)]
+    # A repeated lesson row changes nothing.
+    _arrive(lessons, "c1.parquet", [(1, 1, day, 1, "Absent", None)], CLASS_ARROW)
+    assert run() == (found, tally)
+    # The second student sharing the school id gets a homeroom mark that day: the
+    # student-day now has two homeroom marks, so the alert is retracted.
+    _arrive(homerooms, "h1.parquet", [(2, 1, day, "Late", None)], HOMEROOM_ARROW)
+    found, tally = run()
+    assert tally == [("007", day, 0, 1, 2, 0)]
+    assert found == []
