@@ -102,12 +102,3 @@ def margin_table(
         col_label: F.when(F.col("_cols_total") == 1, F.lit(TOTAL)).otherwise(_check_label(F.col(col_label), col_label)),
     }
     return summed.select(*[labelled.get(c, F.col(c)).alias(c) for c in rows + cols], "marks")
-
-
-def margin_order(row_keys: Sequence[str], col_keys: Sequence[str], row_label: str, col_label: str) -> list[Column]:
-    """Display order of a margin table: totals last on both axes."""
-    order = [F.col(row_label) == F.lit(TOTAL)]
-    order += [F.col(r).asc_nulls_last() for r in row_keys if r != row_label] + [F.col(row_label)]
-    order.append(F.col(col_label) == F.lit(TOTAL))
-    order += [F.col(c).asc_nulls_last() for c in col_keys if c != col_label] + [F.col(col_label)]
-    return order

@@ -10,8 +10,8 @@ SQL; approximate jobs and jobs returning nested values are tested separately.
 
 from __future__ import annotations
 
-# Default window: the school year, Monday to Friday (ISO days 6 and 7 are off).
-_SCHOOL_DAY = "{col} BETWEEN DATE '{start}' AND DATE '{end}' AND isodow({col}) NOT IN (6, 7)"
+# A school day of a window; the default off days are ISO days 6 and 7 (Saturday, Sunday).
+_SCHOOL_DAY = "{col} BETWEEN DATE '{start}' AND DATE '{end}' AND isodow({col}) NOT IN ({off})"
 
 _RECORDS_TEMPLATE = """
 class_marks AS (
@@ -47,11 +47,9 @@ homeroom_records AS (
 )"""
 
 
-def _records(start: str, end: str) -> str:
-    return "WITH " + _RECORDS_TEMPLATE.format(
-        class_day=_SCHOOL_DAY.format(col="date", start=start, end=end),
-        homeroom_day=_SCHOOL_DAY.format(col="date", start=start, end=end),
-    )
+def _records(start: str, end: str, off: str = "6, 7") -> str:
+    day = _SCHOOL_DAY.format(col="date", start=start, end=end, off=off)
+    return "WITH " + _RECORDS_TEMPLATE.format(class_day=day, homeroom_day=day)
 
 
 # Both record tables for the school year 2025-08-25 .. 2026-06-14.
@@ -73,11 +71,11 @@ WHERE student_id IS NOT NULL AND student_name IS NOT NULL AND grade IS NOT NULL
 GROUP BY student_id, student_name, grade, grade_no"""
 
 
-def _status_totals(records: str, keys: list[str], required: list[str]) -> str:
+def _status_totals(records: str, keys: list[str], required: list[str], cte: str = RECORDS_CTE) -> str:
     key_list = ", ".join(keys)
     filters = " AND ".join(f"{k} IS NOT NULL" for k in required) or "true"
     match = " AND ".join(f"b.{k} IS NOT DISTINCT FROM g.{k}" for k in keys)
-    return RECORDS_CTE + f""",
+    return cte + f""",
 base AS (SELECT * FROM {records} WHERE {filters}),
 groups AS (SELECT DISTINCT {key_list} FROM base),
 statuses AS (SELECT DISTINCT status FROM base UNION SELECT 'Absent')
@@ -93,6 +91,14 @@ CLASS_CUMULATIVE_SQL = _status_totals("class_records", _STUDENT_GROUP, _STUDENT_
 HOMEROOM_CUMULATIVE_SQL = _status_totals("homeroom_records", _STUDENT_GROUP, _STUDENT_GROUP)
 CLASS_CUMULATIVE_BY_CLASS_SQL = _status_totals("class_records", ["class_key", "class_name", "program"], ["class_key"])
 ADVISOR_HOMEROOM_CUMULATIVE_SQL = _status_totals("homeroom_records", ["advisor"], ["advisor"])
+# Month to date: 2026-05-01 .. 2026-05-17, Monday to Friday.
+CLASS_CUMULATIVE_MONTH_TO_DATE_SQL = _status_totals(
+    "class_records", _STUDENT_GROUP, _STUDENT_GROUP, _records("2026-05-01", "2026-05-17")
+)
+# Sunday 2026-05-10 .. Thursday 2026-05-14; Friday and Saturday (ISO 5 and 6) are off.
+HOMEROOM_CUMULATIVE_SUN_THURS_WEEK_SQL = _status_totals(
+    "homeroom_records", _STUDENT_GROUP, _STUDENT_GROUP, _records("2026-05-10", "2026-05-14", "5, 6")
+)
 
 
 def _margins(records: str, rows: list[str], cols: list[str]) -> str:
@@ -385,7 +391,7 @@ SELECT * EXCLUDE (rk) FROM (
 
 _CLASS_KEY = "student_id, class_id, date, period"
 _HOMEROOM_KEY = "student_id, year_group_id, date"
-_IMPORT_DAY = _SCHOOL_DAY.format(col="date", start="2026-05-04", end="2026-05-15")
+_IMPORT_DAY = _SCHOOL_DAY.format(col="date", start="2026-05-04", end="2026-05-15", off="6, 7")
 
 CLASS_MARK_IMPORT_STREAM_UPSERT_SQL = _latest("class_mark_import", _CLASS_KEY)
 
@@ -519,4 +525,6 @@ EXPECTED_SQL: dict[str, str] = {
     "class_mark_load": CLASS_MARK_LOAD_SQL,
     "homeroom_mark_load": HOMEROOM_MARK_LOAD_SQL,
     "roster_integrity_checks": ROSTER_INTEGRITY_CHECKS_SQL,
+    "class_cumulative_month_to_date": CLASS_CUMULATIVE_MONTH_TO_DATE_SQL,
+    "homeroom_cumulative_sun_thurs_week": HOMEROOM_CUMULATIVE_SUN_THURS_WEEK_SQL,
 }

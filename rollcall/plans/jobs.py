@@ -9,14 +9,35 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.functions.calendar import SCHOOL_YEAR, AttendanceWindow, report_window
-from rollcall.operators import grids, insights, reconcile, records, refresh, tallies
-from rollcall.sources.tables import read_table, read_tables
+from rollcall.operators import grids, insights, integrity, reconcile, records, refresh, tallies
+from rollcall.plans import bundles
+from rollcall.sources import marks
+from rollcall.sources.exports import read_lines
+from rollcall.sources.storage import job_dir
+from rollcall.sources.tables import (
+    CLASS_ATTENDANCE_SCHEMA,
+    CLASS_MARK_KEY,
+    HOMEROOM_ATTENDANCE_SCHEMA,
+    HOMEROOM_MARK_KEY,
+    SCHEMAS,
+    STUDENT_SCHEMA,
+    read_table,
+    read_tables,
+    table_path,
+)
+from rollcall.streaming import marks as streams
 
 # The week of the headline "who missed the most lessons this week" report.
 LEADERS_WEEK = report_window("weekly", "2026-05-17", "mon-fri")
+# Month to date, and a Sunday-to-Thursday school week, for the scope variants.
+MONTH_TO_DATE = report_window("monthly", "2026-05-17", "mon-fri")
+SUN_THURS_WEEK = report_window("weekly", "2026-05-14", "sun-thurs")
 # The fortnight the register re-imports cover.
 IMPORT_WINDOW = AttendanceWindow.of("2026-05-04", "2026-05-15", "mon-fri")
 
@@ -78,6 +99,16 @@ def homeroom_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tallies.status_totals(_homeroom_records(spark, tables_dir), STUDENT_GROUP)
 
 
+def class_cumulative_month_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-student lesson status totals for the month to date (monthly scope)."""
+    return tallies.status_totals(_class_records(spark, tables_dir, MONTH_TO_DATE), STUDENT_GROUP)
+
+
+def homeroom_cumulative_sun_thurs_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-student homeroom status totals for a Sunday-to-Thursday school week."""
+    return tallies.status_totals(_homeroom_records(spark, tables_dir, SUN_THURS_WEEK), STUDENT_GROUP)
+
+
 def class_cumulative_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tallies.status_totals(
         _class_records(spark, tables_dir), ["class_key", "class_name", "program"], required=["class_key"]
@@ -256,18 +287,11 @@ def homeroom_mark_corrections(spark: SparkSession, tables_dir: str) -> DataFrame
 # Jobs that write tables ----------------------------------------------------------
 
 def _folder(spark: SparkSession, job: str, *parts: str) -> str:
-    import os
-
-    from rollcall.sources.storage import job_dir
-
     return os.path.join(job_dir(spark, job), *parts)
 
 
 def class_mark_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw lesson register into a clean date-partitioned mark table."""
-    from rollcall.sources import marks
-    from rollcall.sources.tables import CLASS_ATTENDANCE_SCHEMA, CLASS_MARK_KEY, table_path
-
     return marks.load_marks(
         spark, table_path(tables_dir, "class_attendance"), CLASS_ATTENDANCE_SCHEMA, CLASS_MARK_KEY,
         _folder(spark, "class_mark_load", "class_marks"), _folder(spark, "class_mark_load", "quarantine"),
@@ -276,9 +300,6 @@ def class_mark_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def homeroom_mark_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw homeroom register into a clean date-partitioned mark table."""
-    from rollcall.sources import marks
-    from rollcall.sources.tables import HOMEROOM_ATTENDANCE_SCHEMA, HOMEROOM_MARK_KEY, table_path
-
     return marks.load_marks(
         spark, table_path(tables_dir, "homeroom_attendance"), HOMEROOM_ATTENDANCE_SCHEMA, HOMEROOM_MARK_KEY,
         _folder(spark, "homeroom_mark_load", "homeroom_marks"), _folder(spark, "homeroom_mark_load", "quarantine"),
@@ -287,18 +308,15 @@ def homeroom_mark_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def student_roster_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the roster batch into the student table and write the refreshed table."""
-    from rollcall.sources.tables import STUDENT_SCHEMA
-
     path = _folder(spark, "student_roster_refresh", "student")
-    refreshed = refresh.refresh_roster(read_table(spark, tables_dir, "student"), read_table(spark, tables_dir, "student_import"))
+    refreshed = refresh.refresh_roster(
+        read_table(spark, tables_dir, "student"), read_table(spark, tables_dir, "student_import")
+    )
     refreshed.write.mode("overwrite").parquet(path)
     return spark.read.schema(STUDENT_SCHEMA).parquet(path)
 
 
 def _mark_refresh(spark: SparkSession, tables_dir: str, register: str, batch: str, job: str) -> DataFrame:
-    from rollcall.sources import marks
-    from rollcall.sources.tables import CLASS_MARK_KEY, HOMEROOM_MARK_KEY, SCHEMAS
-
     keys = CLASS_MARK_KEY if register == "class_attendance" else HOMEROOM_MARK_KEY
     path = _folder(spark, job, register)
     # The mark table to refresh starts as a copy of the given register.
@@ -320,41 +338,35 @@ def homeroom_mark_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_records_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the school year's class records as a plain CSV; returns its data lines."""
-    from rollcall.plans.bundles import write_class_records_csv
-    from rollcall.sources.exports import read_lines
-
     path = _folder(spark, "class_records_csv_export", "class_records_csv")
-    header = write_class_records_csv(_class_records(spark, tables_dir), path)
+    header = bundles.write_class_records_csv(_class_records(spark, tables_dir), path)
     return read_lines(spark, path, header)
 
 
 def reconciliation_spreadsheet_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the homeroom-attended, class-absent rule as a spreadsheet CSV; returns its data lines."""
-    from rollcall.plans.bundles import write_spreadsheet_csv
-    from rollcall.sources.exports import read_lines
-
     path = _folder(spark, "reconciliation_spreadsheet_csv", reconcile.HR_ATTENDED_CLASS_ABSENT)
     flagged = reconcile.flagged_days(_register_days(spark, tables_dir), reconcile.HR_ATTENDED_CLASS_ABSENT)
-    header, _ = write_spreadsheet_csv(flagged, reconcile.HR_ATTENDED_CLASS_ABSENT, path)
+    header, _ = bundles.write_spreadsheet_csv(flagged, reconcile.HR_ATTENDED_CLASS_ABSENT, path)
     return read_lines(spark, path, header)
 
 
 def class_report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from rollcall.plans.bundles import class_report_bundle as bundle
-
-    return bundle(read_tables(spark, tables_dir), SCHOOL_YEAR, _folder(spark, "class_report_bundle"))
+    """The school year's lesson report, five named tables; returns the manifest."""
+    out = _folder(spark, "class_report_bundle")
+    return bundles.class_report_bundle(read_tables(spark, tables_dir), SCHOOL_YEAR, out)
 
 
 def homeroom_report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from rollcall.plans.bundles import homeroom_report_bundle as bundle
-
-    return bundle(read_tables(spark, tables_dir), SCHOOL_YEAR, _folder(spark, "homeroom_report_bundle"))
+    """The school year's homeroom report, four named tables; returns the manifest."""
+    out = _folder(spark, "homeroom_report_bundle")
+    return bundles.homeroom_report_bundle(read_tables(spark, tables_dir), SCHOOL_YEAR, out)
 
 
 def reconciliation_report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from rollcall.plans.bundles import reconciliation_report_bundle as bundle
-
-    return bundle(read_tables(spark, tables_dir), SCHOOL_YEAR, _folder(spark, "reconciliation_report_bundle"))
+    """Both reconciliation rules for the school year as spreadsheet CSVs; returns the manifest."""
+    out = _folder(spark, "reconciliation_report_bundle")
+    return bundles.reconciliation_report_bundle(read_tables(spark, tables_dir), SCHOOL_YEAR, out)
 
 
 # Streaming jobs --------------------------------------------------------------------
@@ -362,72 +374,52 @@ def reconciliation_report_bundle(spark: SparkSession, tables_dir: str) -> DataFr
 def _stream_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     """Progress and result folder of a streaming job, one per input folder, so that
     re-running on the same input resumes where the last run stopped."""
-    import hashlib
-
     return _folder(spark, job, hashlib.sha1(tables_dir.encode()).hexdigest()[:16])
 
 
-def _streamed_tables(spark: SparkSession, tables_dir: str):
-    from rollcall.sources.tables import SCHEMAS
-    from rollcall.streaming.marks import read_stream
+def _register_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return streams.read_stream(spark, tables_dir, SCHEMAS[name], f"{name}.parquet")
 
-    tables = read_tables(spark, tables_dir)
-    return tables.with_marks(
-        class_attendance=read_stream(spark, tables_dir, SCHEMAS["class_attendance"], "class_attendance.parquet"),
-        homeroom_attendance=read_stream(spark, tables_dir, SCHEMAS["homeroom_attendance"], "homeroom_attendance.parquet"),
+
+def _streamed_tables(spark: SparkSession, tables_dir: str):
+    return read_tables(spark, tables_dir).with_marks(
+        class_attendance=_register_stream(spark, tables_dir, "class_attendance"),
+        homeroom_attendance=_register_stream(spark, tables_dir, "homeroom_attendance"),
     )
 
 
 def class_mark_import_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the streamed lesson-mark import into a current mark table (newest version wins)."""
-    import os
-
-    from rollcall.sources.tables import SCHEMAS
-    from rollcall.streaming.marks import read_stream, upsert_mark_stream
-
     folder = _stream_folder(spark, "class_mark_import_stream_upsert", tables_dir)
-    arrivals = read_stream(spark, tables_dir, SCHEMAS["class_mark_import"], "class_mark_import.parquet")
-    return upsert_mark_stream(arrivals, os.path.join(folder, "marks"), os.path.join(folder, "progress"))
+    arrivals = _register_stream(spark, tables_dir, "class_mark_import")
+    return streams.upsert_mark_stream(arrivals, os.path.join(folder, "marks"), os.path.join(folder, "progress"))
 
 
 def class_status_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts of lesson marks per date and status over the streamed register."""
-    import os
-
-    from rollcall.sources.tables import SCHEMAS
-    from rollcall.streaming.marks import read_stream, stream_status_counts
-
     folder = _stream_folder(spark, "class_status_stream_counts", tables_dir)
-    marks = read_stream(spark, tables_dir, SCHEMAS["class_attendance"], "class_attendance.parquet")
-    return stream_status_counts(marks, os.path.join(folder, "counts"), os.path.join(folder, "progress"))
+    register = _register_stream(spark, tables_dir, "class_attendance")
+    return streams.stream_status_counts(register, os.path.join(folder, "counts"), os.path.join(folder, "progress"))
 
 
 def daily_register_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per student-day register counts maintained from both streamed registers."""
-    import os
-
-    from rollcall.streaming.marks import stream_daily_register_counts
-
     folder = _stream_folder(spark, "daily_register_counts_stream", tables_dir)
-    return stream_daily_register_counts(
+    return streams.stream_daily_register_counts(
         _streamed_tables(spark, tables_dir), os.path.join(folder, "counts"), os.path.join(folder, "progress")
     )
 
 
 def register_disagreement_stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for student-days whose registers disagree, maintained from both streamed registers."""
-    import os
-
-    from rollcall.streaming.marks import stream_disagreement_alerts
-
     folder = _stream_folder(spark, "register_disagreement_stream_alerts", tables_dir)
-    return stream_disagreement_alerts(
+    return streams.stream_disagreement_alerts(
         _streamed_tables(spark, tables_dir), os.path.join(folder, "alerts"), os.path.join(folder, "progress")
     )
 
 
+# Data quality ------------------------------------------------------------------------
+
 def roster_integrity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count roster and register rows that break the references the reports rely on."""
-    from rollcall.operators.integrity import roster_integrity_checks as checks
-
-    return checks(read_tables(spark, tables_dir))
+    return integrity.roster_integrity_checks(read_tables(spark, tables_dir))
