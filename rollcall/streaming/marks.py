@@ -54,17 +54,26 @@ def read_date_table(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def merge_into_date_table(
-    batch: DataFrame, path: str, schema: StructType, keys: Sequence[str], version: str
+    batch: DataFrame, path: str, schema: StructType, keys: Sequence[str], version: str,
+    live_flag: str | None = None,
 ) -> None:
     """Merge rows into a date-partitioned table: per key the greatest `version` wins.
 
     Only the partitions of the dates present in `batch` are read and rewritten.
+    With `live_flag`, a row whose flag is false is stored only when it replaces a
+    stored row (a retraction); otherwise it is dropped, so the table holds what
+    was ever live rather than every key ever evaluated.
     """
     spark = batch.sparkSession
     newest = latest_versions(batch.select(*schema.fieldNames()), keys, version)
     dates = newest.select("date").distinct()
     current = read_date_table(spark, path, schema).join(F.broadcast(dates), "date", "left_semi")
     merged = latest_versions(current.unionByName(newest), keys, version).select(*schema.fieldNames())
+    if live_flag:
+        stored = current.select(*keys).withColumn("_stored", F.lit(True))
+        merged = merged.join(stored, list(keys), "left").where(
+            F.col(live_flag) | F.col("_stored").isNotNull()
+        ).select(*schema.fieldNames())
     # The merged rows replace the partitions they were read from, so cut the lineage first.
     merged = merged.checkpoint()
     (
@@ -174,8 +183,9 @@ def stream_disagreement_alerts(
     """Raise an alert per student-day and rule whose registers disagree, as marks stream in.
 
     Every micro-batch re-evaluates the student-days whose counts changed: an alert
-    is stored as active while its day qualifies and is retracted when later rows
-    make it stop qualifying. Returns the active alerts.
+    is stored as active while its day qualifies and is marked retracted when later
+    rows make it stop qualifying; days that never qualified are not stored.
+    Returns the active alerts.
     """
     schema = _versioned(ALERT_SCHEMA)
 
@@ -192,7 +202,7 @@ def stream_disagreement_alerts(
             ]
         ]
         evaluated = _with_batch(alerts[0].unionByName(alerts[1]), batch_id)
-        merge_into_date_table(evaluated, table_path, schema, ["rule", "student_id", "date"], BATCH)
+        merge_into_date_table(evaluated, table_path, schema, ["rule", "student_id", "date"], BATCH, "active")
 
     _run(_streamed_counts(tables, window, absent_status), merge, progress_path, "update")
     stored = read_date_table(tables.student.sparkSession, table_path, schema)
