@@ -4,7 +4,7 @@ Texts are cut into chunks where a rolling hash of the bytes before a space says
 equal passages give equal chunks wherever they stand. A task encodes each distinct chunk
 once and reuses its ids. A cut could part white space that the tokenizer reads together;
 such joins are repaired by encoding both sides as one until the ids agree. The ids are
-those that the tokenizers library gives for the whole text.
+those that the tokenizers library gives for the whole text with the same file.
 
 Null texts count as empty and give no ids. Rows are never merged: repeated rows give
 repeated results, and all other columns pass through unchanged.
@@ -14,10 +14,8 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +25,10 @@ from pyspark.sql import types as T
 
 from rollcall.llm.arrays import mix, ragged, read_documents, text_slices
 
-CUT_BITS = 3
-HELD_IDS = 8_000_000
-HELD_PIECES = 600_000
-# White space as the tokenizer's pattern sees it: 0x1C to 0x1F are symbols there.
-_SPACE = r"[^\S\x1c-\x1f]"
-_PIECE = re.compile(rf"{_SPACE}*[\S\x1c-\x1f]+|{_SPACE}+")
-_ENDS_IN_SPACE = re.compile(rf"{_SPACE}\Z")
+CUT_BITS = 5
+HELD_IDS = 4_000_000
+#: How byte-level vocabularies part a text into words, before any merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def tokenizer_text(path: str | None = None) -> str:
@@ -42,22 +37,39 @@ def tokenizer_text(path: str | None = None) -> str:
         return file.read()
 
 
-class ChunkEncoder:
-    """Encodes slices of documents; remembers the ids of chunks and of their words."""
+class IdStore:
+    """Runs of token ids under consecutive numbers, in one growing array."""
 
-    def __init__(self, tokenizer: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    def __init__(self) -> None:
+        self.ids, self.starts, self.used = np.empty(1 << 16, np.int32), np.zeros(1, np.int64), 0
+
+    def add(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids[: self.used], np.empty(self.used + len(ids), np.int32)])
+        self.ids[self.used : self.used + len(ids)] = ids
+        self.starts = np.concatenate([self.starts, self.used + np.cumsum(lengths)])
+        self.used += len(ids)
+
+    def take(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The runs' ids end to end, and the runs' lengths."""
+        lengths = self.starts[which + 1] - self.starts[which]
+        return self.ids[ragged(self.starts[which], lengths)], lengths
 
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.pieces: dict[str, tuple[int, ...]] = {}
-        self.forget()
 
-    def forget(self) -> None:
+class ChunkEncoder:
+    """Encodes slices of documents; remembers the ids of the chunks it has seen."""
+
+    def __init__(self, tokenizer: str) -> None:
+        import tiktoken
+
+        table, starts = token_bytes(tokenizer)
+        special = {token["content"]: token["id"] for token in json.loads(tokenizer)["added_tokens"]}
+        tokens = [table[a:b].tobytes() for a, b in pairwise(starts)]
+        ranks = {token: i for i, token in enumerate(tokens) if i not in special.values()}
+        self.encoding = tiktoken.Encoding("file", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+        self.special = set(special)
         self.chunks: dict[bytes, int] = {}
-        self.ids, self.starts = array("i"), array("q", [0])
+        self.chunk_ids = IdStore()
 
     def cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where chunks begin: at each text, and before spaces that the hash of the 8 bytes before them picks."""
@@ -67,14 +79,8 @@ class ChunkEncoder:
             spaces = spaces[mix(np.ascontiguousarray(before).view(np.uint64).ravel()) >> np.uint64(64 - CUT_BITS) == 0]
         return np.union1d(offsets[:-1][offsets[:-1] < len(data)], spaces)
 
-    def encode_pieces(self, texts: list[str]) -> list[list[int]]:
-        """Ids of texts, each distinct word encoded once."""
-        split = [_PIECE.findall(text) for text in texts]
-        if len(self.pieces) > HELD_PIECES:
-            self.pieces = {}
-        if new := list({piece for pieces in split for piece in pieces if piece not in self.pieces}):
-            self.pieces.update(zip(new, (tuple(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        return [list(chain.from_iterable(map(self.pieces.__getitem__, pieces))) for pieces in split]
+    def encode_text(self, text: str) -> list[int]:
+        return self.encoding.encode(text, allowed_special=self.special, disallowed_special=())
 
     def repaired(self, data: bytes, bounds: list[int], ends: set[int]) -> list[int]:
         """Drop each cut whose sides, encoded apart, differ from both encoded as one."""
@@ -82,32 +88,27 @@ class ChunkEncoder:
         for at, after in zip(bounds[1:], [*bounds[2:], len(data)], strict=False):
             if at not in ends and data[at - 1 : at] and (data[at - 1] <= 32 or data[at - 1] >= 128):
                 left = data[kept[-1] : at].decode()
-                if _ENDS_IN_SPACE.search(left):
+                if left[-1].isspace():
                     right = data[at:after].decode()
-                    whole, *parts = self.encode_pieces([left + right, left, right])
-                    if whole != parts[0] + parts[1]:
+                    if self.encode_text(left + right) != self.encode_text(left) + self.encode_text(right):
                         continue
             kept.append(at)
         return kept
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice, and the offset of each document's first id."""
-        if len(self.ids) > HELD_IDS:
-            self.forget()
+        if self.chunk_ids.used > HELD_IDS:
+            self.chunks, self.chunk_ids = {}, IdStore()
         raw = data.tobytes()
         bounds = self.repaired(raw, self.cuts(data, offsets).tolist(), set(offsets.tolist()))
         chunks = [raw[a:b] for a, b in zip(bounds, [*bounds[1:], len(raw)], strict=True)]
-        new = list(dict.fromkeys(chunk for chunk in chunks if chunk not in self.chunks))
-        for chunk, ids in zip(new, self.encode_pieces([chunk.decode() for chunk in new]), strict=True):
-            self.chunks[chunk] = len(self.starts) - 1
-            self.ids.extend(ids)
-            self.starts.append(len(self.ids))
-        which = np.fromiter(map(self.chunks.__getitem__, chunks), np.int64, len(chunks))
-        starts = np.array(self.starts)
-        lengths = starts[which + 1] - starts[which]
-        flat = np.array(self.ids, np.int32)[ragged(starts[which], lengths)]
+        if new := [chunk for chunk in dict.fromkeys(chunks) if chunk not in self.chunks]:
+            ids = [self.encode_text(chunk.decode()) for chunk in new]
+            self.chunk_ids.add(np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids)))
+            self.chunks.update(zip(new, range(len(self.chunks), len(self.chunks) + len(new)), strict=True))
+        ids, lengths = self.chunk_ids.take(np.fromiter(map(self.chunks.__getitem__, chunks), np.int64, len(chunks)))
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        return flat, ends[np.searchsorted(np.array(bounds, np.int64), offsets)]
+        return ids, ends[np.searchsorted(np.array(bounds, np.int64), offsets)]
 
 
 def token_bytes(tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
@@ -119,6 +120,9 @@ def token_bytes(tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     letter = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - plain))}
     parsed = json.loads(tokenizer)
+    joined = ("".join(pair if isinstance(pair, list) else pair.split(" ")) for pair in parsed["model"]["merges"])
+    if any(parsed["model"]["vocab"].get(token) != 256 + i for i, token in enumerate(joined)):
+        raise ValueError("the vocabulary must number its tokens in the order of its merges")
     table = {i: bytes(letter[c] for c in token) for token, i in parsed["model"]["vocab"].items() if all(c in letter for c in token)}
     table |= {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
     parts = [table.get(i, b"") for i in range(max(table) + 1)]
