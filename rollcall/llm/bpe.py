@@ -183,3 +183,8 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def tokenize(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents with their token ids in place of their text, as training reads them."""
+    return encode_texts(documents, tokenizer_text())
