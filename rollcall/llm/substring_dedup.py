@@ -7,6 +7,9 @@ minimiser. Consecutive windows mostly share it and travel as one packed string o
 fingerprints to the minimiser's bucket, where sorting brings equal windows together and
 shows the first document of each. Equal windows have equal minimisers, so they meet.
 
+A task first compares the windows of its own documents: of equal ones only those of the
+smallest document travel, so large groups of copies shrink before the shuffle.
+
 A minimiser that many documents share (a licence, a slogan) would fill one bucket. Keys
 that hold more than HEAVY_SHARE of a task's rows are therefore found first, and their
 windows are dealt out one by one by their own fingerprints.
@@ -74,29 +77,38 @@ def heavy_keys(documents: DataFrame, window: int) -> np.ndarray:
     return np.sort(np.array([row.key for row in rows], np.int64).view(np.uint64))
 
 
-def first_seen(table: pa.Table) -> pa.RecordBatch:
+def seen_before(values: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which values a smaller document among these has too."""
+    order = np.argsort(values)
+    begins = np.flatnonzero(np.diff(values[order], prepend=~values[order[:1]]) != 0)
+    least = np.minimum.reduceat(doc[order], begins) if len(begins) else doc
+    seen = np.zeros(len(values), bool)
+    seen[order] = doc[order] > np.repeat(least, np.diff(begins, append=len(values)))
+    return seen
+
+
+def runs(row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each run of consecutive words in one row."""
+    new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
+    return new, np.append(new[1:], len(row))[: len(new)] - 1
+
+
+def judged(table: pa.Table) -> pa.RecordBatch:
     """Word spans of a bucket's windows that a document with a smaller doc_id holds too."""
     prints, ends = text_buffers(table.column("prints").combine_chunks())
     sizes = np.diff(ends) // PRINT_BYTES
     raw = np.zeros((int(sizes.sum()), 8), np.uint8)
     raw[:, :PRINT_BYTES] = prints.reshape(-1, PRINT_BYTES)
     row = np.repeat(np.arange(len(table)), sizes)
-    key, doc, row_key, start = (table.column(c).to_numpy() for c in ("key", "doc", "row_key", "start"))
+    key, doc, row_key, first, last = (table.column(c).to_numpy() for c in ("key", "doc", "row_key", "first", "last"))
     # Windows are the same if fingerprint and minimiser are; a table has under 65,536 minimisers.
     which = np.cumsum(np.diff(key, prepend=key[:1]) != 0).astype(np.uint64)
-    value = raw.view(np.uint64).ravel() | which[row] << np.uint64(8 * PRINT_BYTES)
-    order = np.argsort(value)
-    begins = np.flatnonzero(np.diff(value[order], prepend=~value[order[:1]]) != 0)
-    least = np.minimum.reduceat(doc[row[order]], begins)
-    seen = np.zeros(len(value), bool)
-    seen[order] = doc[row[order]] > np.repeat(least, np.diff(begins, append=len(value)))
-    hit = np.flatnonzero(seen)
-    first = np.concatenate([[0], np.cumsum(sizes)])[:-1]
-    at = start[row[hit]] + hit - first[row[hit]]
-    new = np.flatnonzero((np.diff(row[hit], prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
-    last = np.append(new[1:], len(hit))[: len(new)] - 1
-    columns = [doc[row[hit[new]]], row_key[row[hit[new]]], at[new], at[last]]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "row_key", "first", "last"])
+    hit = np.flatnonzero(seen_before(raw.view(np.uint64).ravel() | which[row] << np.uint64(8 * PRINT_BYTES), doc[row]))
+    at = first[row[hit]] + hit - (np.cumsum(sizes) - sizes)[row[hit]]
+    begin, end = runs(row[hit], at)
+    known = sizes == 0
+    columns = [(doc[row[hit[begin]]], doc[known]), (row_key[row[hit[begin]]], row_key[known]), (at[begin], first[known]), (at[end], last[known])]
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["doc", "row_key", "first", "last"])
 
 
 def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -107,28 +119,36 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     heavy = documents.sparkSession.sparkContext.broadcast(heavy_keys(documents, window))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Packs of windows that travel, then the spans already known to repeat, which have no prints."""
         for rows, data, offsets in text_slices(batches):
             prints, least, document, start, packs = packed_windows(data, offsets, window)
             if not len(prints):
                 continue
+            doc, row_key = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "row_key"))
+            seen = seen_before(prints, doc[document])
+            begin, end = runs(document[seen], start[seen])
+            owner = document[seen][begin]
+            spans = [mix(row_key[owner].view(np.uint64)).view(np.int64), doc[owner], row_key[owner], start[seen][begin], start[seen][end]]
+            travels = np.flatnonzero(~seen)
             alone = np.isin(least, heavy.value)
-            begin = np.zeros(len(prints), bool)
-            begin[packs] = True
-            begin |= alone
-            packs = np.flatnonzero(begin)
-            key = np.where(alone[packs], mix(prints[packs] ^ least[packs]), least[packs]).view(np.int64)
-            raw = prints.view(np.uint8).reshape(-1, 8)[:, :PRINT_BYTES]
-            column = binary_column(raw, np.append(packs, len(prints)) * PRINT_BYTES)
-            owner = document[packs]
-            ids = [rows.column(c).to_numpy(zero_copy_only=False)[owner] for c in ("doc", "row_key")]
-            yield pa.RecordBatch.from_arrays([pa.array(key), *map(pa.array, ids), pa.array(start[packs]), column], ["key", "doc", "row_key", "start", "prints"])
+            new = alone.copy()
+            new[packs] = True
+            new[1:] |= seen[:-1]
+            packs = np.flatnonzero(new[travels])
+            at = travels[packs]
+            owner = document[at]
+            key = np.where(alone[at], mix(prints[at] ^ least[at]), least[at]).view(np.int64)
+            packed = [key, doc[owner], row_key[owner], start[at], start[at]]
+            ends = np.concatenate([packs, np.full(len(begin) + 1, len(travels))]) * PRINT_BYTES
+            column = binary_column(prints[travels].view(np.uint8).reshape(-1, 8)[:, :PRINT_BYTES], ends)
+            yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(c)) for c in zip(packed, spans, strict=True)), column], ["key", "doc", "row_key", "first", "last", "prints"])
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches, "key", BUCKET_ROWS):
             if len(table):
-                yield first_seen(table)
+                yield judged(table)
 
-    packed = documents.mapInArrow(pack, "key long, doc long, row_key long, start long, prints binary")
+    packed = documents.mapInArrow(pack, "key long, doc long, row_key long, first long, last long, prints binary")
     found = packed.repartition("key").sortWithinPartitions("key").mapInArrow(judge, "doc long, row_key long, first long, last long")
     return found.groupBy("doc", "row_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
