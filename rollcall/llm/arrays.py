@@ -141,8 +141,8 @@ def whole_keys(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterat
             continue
         keys = batch.column(key).to_numpy(zero_copy_only=False)
         cut = int(np.searchsorted(keys, keys[-1], "left"))
-        if cut == 0 and len(held) > 1 and held[-2].column(key)[-1].as_py() == keys[0]:
-            continue  # the key goes on through the whole batch
+        if cut == 0 and (len(held) == 1 or held[-2].column(key)[-1].as_py() == keys[0]):
+            continue  # all of it is one key, which may go on
         yield pa.Table.from_batches([*held[:-1], batch.slice(0, cut)])
         held = [batch.slice(cut)]
         count = len(held[0])
