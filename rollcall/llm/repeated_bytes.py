@@ -190,7 +190,8 @@ def covered(length: int, places: np.ndarray, window: int) -> np.ndarray:
 def with_keys(documents: DataFrame) -> DataFrame:
     """The documents with their texts' keys; equal keys mean equal texts."""
     rows = documents.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return rows.withColumn("key", F.unhex(F.md5("text")))
+    # A key that can't be null adds no filter to joins, which would part their scans.
+    return rows.withColumn("key", F.coalesce(F.unhex(F.md5("text")), F.lit(b"")))
 
 
 def clean_texts(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
