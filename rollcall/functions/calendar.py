@@ -24,16 +24,18 @@ class WorkWeek(Enum):
         """Off days numbered with Monday as 0, as Spark's `weekday` numbers them."""
         return (5, 6) if self is WorkWeek.MON_FRI else (4, 5)
 
-    def first_day_of_week(self, day: dt.date) -> dt.date:
-        """The latest Monday (mon-fri) or Sunday (sun-thurs) on or before `day`."""
-        back = day.weekday() if self is WorkWeek.MON_FRI else (day.weekday() + 1) % 7
-        return day - dt.timedelta(days=back)
+    @property
+    def opening_day(self) -> int:
+        """The weekday after the off days, on which a week starts."""
+        return (max(self.off_days) + 1) % 7
+
+    def start_of_week(self, day: dt.date) -> dt.date:
+        """The week's opening day, on or up to six days before `day`."""
+        return dt.date.fromordinal(day.toordinal() - (day.weekday() - self.opening_day) % 7)
 
     def week_start(self, date: Column) -> Column:
-        """Column form of `first_day_of_week`."""
-        if self is WorkWeek.MON_FRI:
-            return F.date_sub(date, F.weekday(date))
-        return F.date_sub(date, F.dayofweek(date) - 1)
+        """Column form of `start_of_week`."""
+        return F.date_sub(date, F.pmod(F.weekday(date) - self.opening_day, F.lit(7)))
 
     def is_school_day(self, date: Column) -> Column:
         return ~F.weekday(date).isin(*self.off_days)
@@ -93,7 +95,7 @@ def report_window(
     if scope == "daily":
         start = end
     elif scope == "weekly":
-        start = week.first_day_of_week(end)
+        start = week.start_of_week(end)
     elif scope == "monthly":
         start = end.replace(day=1)
     else:

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from rollcall.functions.calendar import AttendanceWindow, school_calendar
 from rollcall.functions.labels import normalized_reason, normalized_status
 from rollcall.operators.records import live_enrolments
+from rollcall.operators.tallies import STUDENT_GROUP
 from rollcall.sources.tables import AttendanceTables
 
-STUDENT_GROUP = ["student_id", "student_name", "grade", "grade_no"]
-
 
 def _absent(absent_status: str):
     return F.col("status") == F.lit(absent_status)
@@ -122,7 +121,7 @@ def status_vocabulary(tables: AttendanceTables) -> DataFrame:
     same trimmed, lower-cased form and more marks (or as many and sorts first).
     """
     def spellings(marks: DataFrame, register: str) -> DataFrame:
-        return marks.dropDuplicates().groupBy("status").agg(F.count(F.lit(1)).alias("marks")).select(
+        return marks.drop("note").dropDuplicates().groupBy("status").agg(F.count(F.lit(1)).alias("marks")).select(
             F.lit(register).alias("register"), "status", "marks"
         )
 
@@ -229,3 +228,14 @@ def daily_status_totals(class_records: DataFrame, homeroom_records: DataFrame) -
         homeroom_records.select(F.lit("homeroom").alias("register"), "date", "status")
     )
     return marks.groupBy("register", "date", "status").agg(F.count(F.lit(1)).alias("marks"))
+
+
+def skipped_lessons(class_records: DataFrame, absent_status: str = "Absent") -> DataFrame:
+    """Absences with a lesson before and one after on the same day that the student did not miss."""
+    attended = F.when(F.col("status") != F.lit(absent_status), F.col("period"))
+    day = Window.partitionBy("student_key", "date")
+    placed = class_records.withColumns({"_first": F.min(attended).over(day), "_last": F.max(attended).over(day)})
+    between = (F.col("_first") < F.col("period")) & (F.col("period") < F.col("_last"))
+    return placed.where(_absent(absent_status) & between).select(
+        "student_key", "class_key", "date", "period", "student_id", "student_name", "class_name", "note"
+    )

@@ -66,7 +66,7 @@ def roster_integrity_checks(tables: AttendanceTables) -> DataFrame:
     )
     live_pairs = live.select("class_id", F.col("user_id").alias("student_id")).distinct().withColumn("live", F.lit(True))
     lessons = (
-        tables.class_attendance.dropDuplicates()
+        tables.class_attendance.drop("note").dropDuplicates()
         .join(students, "student_id", "left")
         .join(classes, "class_id", "left")
         .join(live_pairs, ["class_id", "student_id"], "left")
@@ -81,7 +81,7 @@ def roster_integrity_checks(tables: AttendanceTables) -> DataFrame:
         F.lit(True).alias("known_student"),
     ).dropDuplicates(["student_id"])
     homerooms = (
-        tables.homeroom_attendance.dropDuplicates()
+        tables.homeroom_attendance.drop("note").dropDuplicates()
         .join(current, "student_id", "left")
         .agg(
             F.count_if(F.col("known_student").isNull()).alias("homeroom_mark_unknown_student"),

@@ -179,15 +179,3 @@ def advisor_disagreement_counts(days: DataFrame) -> DataFrame:
         F.sum("a").cast("bigint").alias("hr_absent_class_attended"),
         F.sum("b").cast("bigint").alias("hr_attended_class_absent"),
     )
-
-
-def disagreement_alerts(days: DataFrame) -> DataFrame:
-    """One alert row per flagged student-day and rule: rule, date, student_id, class_count."""
-    alerts = [
-        days.where(rule_condition(rule)).select(
-            F.lit(rule).alias("rule"), "date", "student_id",
-            F.col(_rule_parts(rule)[2]).cast("bigint").alias("class_count"),
-        )
-        for rule in RULES
-    ]
-    return alerts[0].unionByName(alerts[1])

@@ -10,11 +10,12 @@ of the window, it has a status, it was taken under the student's *current* year
 group and the student's advisor is a known teacher. The roster is read as of
 now: a student who left a class or changed year group loses the earlier marks.
 
-Plan shape: the date filter reaches the Parquet scan; the membership test is a
-left-semi join on (class, student), so duplicate live enrolments never repeat a
-mark; whole-row de-duplication reuses the semi join's partitioning; the unique
-roster tables join on their ids, and AQE picks broadcast or sort-merge joins
-(and splits skewed ones, such as the school-wide study hall) at run time.
+Plan shape: the date filter reaches the Parquet scan. Live enrolments are joined
+to their students and classes first, which are small beside the register. The
+marks are then dealt out once, by class and student: repeated rows are dropped
+and the enrolment joined on that same partitioning, and a class that the whole
+school attends is spread over its students. Counts leave the notes out
+(`notes=False`), so long texts stay out of the shuffle.
 """
 
 from __future__ import annotations
@@ -64,19 +65,22 @@ def live_enrolments(membership: DataFrame) -> DataFrame:
     )
 
 
-def _enrolled_class_marks(tables: AttendanceTables, window: AttendanceWindow, status_test: Column) -> DataFrame:
-    marks = tables.class_attendance.where(
-        window.school_day(F.col("date")) & status_test
-    ).select(
-        F.col("student_id").alias("student_key"),
-        F.col("class_id").alias("class_key"),
-        "date", "period", "status", "note",
+def _enrolled_class_marks(
+    tables: AttendanceTables, window: AttendanceWindow, status_test: Column, values: list[str]
+) -> DataFrame:
+    """Marks with `values` whose student is enrolled in the unarchived class, with student and class details."""
+    students = _student_columns(tables.student).drop("year_group_id", "homeroom_advisor_id")
+    enrolments = (
+        live_enrolments(tables.membership).distinct()
+        .join(students, "student_key")
+        .join(_unarchived_classes(tables.school_class), "class_key")
     )
-    enrolled = marks.join(
-        live_enrolments(tables.membership), ["class_key", "student_key"], "left_semi"
+    marks = tables.class_attendance.where(window.school_day(F.col("date")) & status_test).select(
+        F.col("student_id").alias("student_key"), F.col("class_id").alias("class_key"), "date", "period", *values
     )
-    # Repeated identical rows count once.
-    return enrolled.dropDuplicates()
+    # Rows with equal keys are copies, so they stay equal without their notes.
+    distinct = marks.repartition("class_key", "student_key").dropDuplicates()
+    return distinct.join(enrolments, ["class_key", "student_key"])
 
 
 def _unarchived_classes(school_class: DataFrame) -> DataFrame:
@@ -87,12 +91,14 @@ def _unarchived_classes(school_class: DataFrame) -> DataFrame:
     )
 
 
-def class_records(tables: AttendanceTables, window: AttendanceWindow = SCHOOL_YEAR) -> DataFrame:
+def class_records(
+    tables: AttendanceTables, window: AttendanceWindow = SCHOOL_YEAR, notes: bool = True
+) -> DataFrame:
     """One row per kept lesson mark of the window, with student, class and calendar details."""
-    marks = _enrolled_class_marks(tables, window, F.col("status").isNotNull())
-    students = _student_columns(tables.student).drop("year_group_id", "homeroom_advisor_id")
-    joined = marks.join(students, "student_key").join(_unarchived_classes(tables.school_class), "class_key")
-    return joined.withColumn("day", day_name(F.col("date"))).select(*CLASS_RECORD_COLUMNS)
+    values = ["status", "note"] if notes else ["status"]
+    joined = _enrolled_class_marks(tables, window, F.col("status").isNotNull(), values)
+    columns = [c for c in CLASS_RECORD_COLUMNS if notes or c != "note"]
+    return joined.withColumn("day", day_name(F.col("date"))).select(*columns)
 
 
 def unmarked_lessons(tables: AttendanceTables, window: AttendanceWindow = SCHOOL_YEAR) -> DataFrame:
@@ -100,22 +106,21 @@ def unmarked_lessons(tables: AttendanceTables, window: AttendanceWindow = SCHOOL
 
     An empty-string status is a mark. Lessons with no register row cannot be seen.
     """
-    marks = _enrolled_class_marks(tables, window, F.col("status").isNull())
-    known_students = tables.student.select(F.col("id").alias("student_key"))
-    rows = marks.join(known_students, "student_key", "left_semi").join(
-        _unarchived_classes(tables.school_class), "class_key"
-    )
+    rows = _enrolled_class_marks(tables, window, F.col("status").isNull(), [])
     return rows.groupBy("class_key", "class_name", "date").agg(F.count(F.lit(1)).alias("unmarked"))
 
 
-def homeroom_records(tables: AttendanceTables, window: AttendanceWindow = SCHOOL_YEAR) -> DataFrame:
+def homeroom_records(
+    tables: AttendanceTables, window: AttendanceWindow = SCHOOL_YEAR, notes: bool = True
+) -> DataFrame:
     """One row per kept homeroom mark of the window, with student, year group and advisor."""
+    values = ["status", "note"] if notes else ["status"]
     marks = (
         tables.homeroom_attendance.where(
             window.school_day(F.col("date")) & F.col("status").isNotNull()
         )
         .select(
-            F.col("student_id").alias("student_key"), "year_group_id", "date", "status", "note"
+            F.col("student_id").alias("student_key"), "year_group_id", "date", *values
         )
         .dropDuplicates()
     )
@@ -136,7 +141,8 @@ def homeroom_records(tables: AttendanceTables, window: AttendanceWindow = SCHOOL
         .join(year_groups, "year_group_id")
         .join(advisors, "homeroom_advisor_id")
     )
-    return joined.withColumn("day", day_name(F.col("date"))).select(*HOMEROOM_RECORD_COLUMNS)
+    columns = [c for c in HOMEROOM_RECORD_COLUMNS if notes or c != "note"]
+    return joined.withColumn("day", day_name(F.col("date"))).select(*columns)
 
 
 def _reason_counts(rows: DataFrame, reasons: list[str]) -> DataFrame:
@@ -158,7 +164,7 @@ def class_mark_exclusions(tables: AttendanceTables, window: AttendanceWindow = S
     Each distinct row gets the first rule that removes it; the counts add up to
     the distinct rows of the register and `kept` equals the class record count.
     """
-    rows = tables.class_attendance.dropDuplicates()
+    rows = tables.class_attendance.drop("note").dropDuplicates()
     students = tables.student.select(F.col("id").alias("student_id"), F.lit(True).alias("known_student"))
     classes = tables.school_class.select(
         F.col("id").alias("class_id"), F.lit(True).alias("known_class"), "archived"
@@ -189,7 +195,7 @@ def class_mark_exclusions(tables: AttendanceTables, window: AttendanceWindow = S
 
 def homeroom_mark_exclusions(tables: AttendanceTables, window: AttendanceWindow = SCHOOL_YEAR) -> DataFrame:
     """How many distinct homeroom mark rows each record rule removes, and how many are kept."""
-    rows = tables.homeroom_attendance.dropDuplicates()
+    rows = tables.homeroom_attendance.drop("note").dropDuplicates()
     students = tables.student.select(
         F.col("id").alias("student_id"),
         F.lit(True).alias("known_student"),

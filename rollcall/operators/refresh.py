@@ -2,7 +2,7 @@
 
 An import batch may hold several versions of a row; the one with the latest
 `imported_at` wins. Picking it is a `max_by` aggregate per key, which Spark
-pre-aggregates before the shuffle, so no per-key sort or window is needed.
+pre-aggregates before the shuffle, so no window over each key's versions is needed.
 Every refresh is a pure function of (current table, batch): applying the same
 batch twice gives the same table.
 """

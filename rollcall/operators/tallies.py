@@ -15,7 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.grids import absence_cells
+
 TOTAL = "Total"
+#: What a per-student report groups by.
+STUDENT_GROUP = ["student_id", "student_name", "grade", "grade_no"]
 
 
 def _status_set(counts: DataFrame, extra: Sequence[str]) -> Column:
@@ -55,6 +59,30 @@ def status_totals(
     )
 
 
+def restated_totals(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per student group and status, the totals of two sets of records where they differ (0 where one has none)."""
+    columns = [*STUDENT_GROUP, "status"]
+    sides = before.select(*columns, F.lit(1).alias("old"), F.lit(0).alias("new")).unionAll(
+        after.select(*columns, F.lit(0), F.lit(1))
+    )
+    totals = sides.dropna(subset=STUDENT_GROUP).groupBy(*columns).agg(
+        F.sum("old").alias("marks_before"), F.sum("new").alias("marks_after")
+    )
+    return totals.where("marks_before <> marks_after")
+
+
+def totals_with_absences(records: DataFrame, absent_status: str) -> DataFrame:
+    """Status totals per student, with the dates and printed cells of the absences in the absent status's rows."""
+    entries = F.array_sort(F.collect_list(F.struct("date", "cell")))
+    cells = absence_cells(records, STUDENT_GROUP, absent_status).dropna(subset=STUDENT_GROUP)
+    listed = cells.groupBy(*STUDENT_GROUP).agg(entries.alias("absent_days")).withColumn("status", F.lit(absent_status))
+    none = F.array().cast("array<struct<date:date,cell:string>>")
+    totals = status_totals(records, STUDENT_GROUP, absent_status)
+    return totals.join(listed, [*STUDENT_GROUP, "status"], "left").select(
+        *STUDENT_GROUP, "status", "marks", F.coalesce("absent_days", none).alias("absent_days")
+    )
+
+
 def _check_label(value: Column, label_column: str) -> Column:
     return F.when(
         value == F.lit(TOTAL),

@@ -71,14 +71,16 @@ WHERE student_id IS NOT NULL AND student_name IS NOT NULL AND grade IS NOT NULL
 GROUP BY student_id, student_name, grade, grade_no"""
 
 
-def _status_totals(records: str, keys: list[str], required: list[str], cte: str = RECORDS_CTE) -> str:
+def _status_totals(
+    records: str, keys: list[str], required: list[str], cte: str = RECORDS_CTE, listed: tuple[str, ...] = ("Absent",)
+) -> str:
     key_list = ", ".join(keys)
     filters = " AND ".join(f"{k} IS NOT NULL" for k in required) or "true"
     match = " AND ".join(f"b.{k} IS NOT DISTINCT FROM g.{k}" for k in keys)
     return cte + f""",
 base AS (SELECT * FROM {records} WHERE {filters}),
 groups AS (SELECT DISTINCT {key_list} FROM base),
-statuses AS (SELECT DISTINCT status FROM base UNION SELECT 'Absent')
+statuses AS (SELECT DISTINCT status FROM base UNION VALUES {", ".join(f"('{s}')" for s in listed)})
 SELECT {", ".join(f"g.{k}" for k in keys)}, s.status,
        CAST(count(b.status) AS BIGINT) AS marks
 FROM groups g CROSS JOIN statuses s
@@ -91,6 +93,9 @@ CLASS_CUMULATIVE_SQL = _status_totals("class_records", _STUDENT_GROUP, _STUDENT_
 HOMEROOM_CUMULATIVE_SQL = _status_totals("homeroom_records", _STUDENT_GROUP, _STUDENT_GROUP)
 CLASS_CUMULATIVE_BY_CLASS_SQL = _status_totals("class_records", ["class_key", "class_name", "program"], ["class_key"])
 ADVISOR_HOMEROOM_CUMULATIVE_SQL = _status_totals("homeroom_records", ["advisor"], ["advisor"])
+CLASS_CUMULATIVE_MANUAL_STATUS_SQL = _status_totals(
+    "class_records", _STUDENT_GROUP, _STUDENT_GROUP, listed=("Absent", "Field Trip", "Remote")
+)
 # Month to date: 2026-05-01 .. 2026-05-17, Monday to Friday.
 CLASS_CUMULATIVE_MONTH_TO_DATE_SQL = _status_totals(
     "class_records", _STUDENT_GROUP, _STUDENT_GROUP, _records("2026-05-01", "2026-05-17")
@@ -478,6 +483,16 @@ UNION ALL SELECT 'homeroom_mark_other_year_group', count(*) FROM h
     AND NOT EXISTS (SELECT 1 FROM student x WHERE x.id = h.student_id AND x.year_group_id = h.year_group_id)"""
 
 # Query name -> SQL, for every job whose result SQL states exactly.
+SKIPPED_LESSONS_SQL = RECORDS_CTE + """
+SELECT student_key, class_key, date, period, student_id, student_name, class_name, note
+FROM class_records r
+WHERE status = 'Absent'
+  AND EXISTS (SELECT 1 FROM class_records e WHERE e.student_key = r.student_key AND e.date = r.date
+              AND e.status <> 'Absent' AND e.period < r.period)
+  AND EXISTS (SELECT 1 FROM class_records l WHERE l.student_key = r.student_key AND l.date = r.date
+              AND l.status <> 'Absent' AND l.period > r.period)"""
+
+
 EXPECTED_SQL: dict[str, str] = {
     "weekly_absence_leaders": WEEKLY_ABSENCE_LEADERS_SQL,
     "class_records": CLASS_RECORDS_SQL,
@@ -527,4 +542,6 @@ EXPECTED_SQL: dict[str, str] = {
     "roster_integrity_checks": ROSTER_INTEGRITY_CHECKS_SQL,
     "class_cumulative_month_to_date": CLASS_CUMULATIVE_MONTH_TO_DATE_SQL,
     "homeroom_cumulative_sun_thurs_week": HOMEROOM_CUMULATIVE_SUN_THURS_WEEK_SQL,
+    "class_cumulative_manual_status": CLASS_CUMULATIVE_MANUAL_STATUS_SQL,
+    "skipped_lessons": SKIPPED_LESSONS_SQL,
 }

@@ -13,12 +13,13 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.functions.calendar import SCHOOL_YEAR, AttendanceWindow, report_window
 from rollcall.operators import grids, insights, integrity, reconcile, records, refresh, tallies
+from rollcall.operators.tallies import STUDENT_GROUP
 from rollcall.plans import bundles
 from rollcall.sources import marks
-from rollcall.sources.exports import read_lines
 from rollcall.sources.storage import job_dir
 from rollcall.sources.tables import (
     CLASS_ATTENDANCE_SCHEMA,
@@ -38,11 +39,12 @@ LEADERS_WEEK = report_window("weekly", "2026-05-17", "mon-fri")
 # Month to date, and a Sunday-to-Thursday school week, for the scope variants.
 MONTH_TO_DATE = report_window("monthly", "2026-05-17", "mon-fri")
 SUN_THURS_WEEK = report_window("weekly", "2026-05-14", "sun-thurs")
+# One day, and the school week up to it, for the daily run and restated totals.
+DAILY = report_window("daily", "2026-05-15", "mon-fri")
+REPORTED_WEEK = report_window("weekly", "2026-05-15", "mon-fri")
 # The fortnight the register re-imports cover.
 IMPORT_WINDOW = AttendanceWindow.of("2026-05-04", "2026-05-15", "mon-fri")
 
-STUDENT_GROUP = ["student_id", "student_name", "grade", "grade_no"]
-
 
 def _class_records(spark: SparkSession, tables_dir: str, window: AttendanceWindow = SCHOOL_YEAR) -> DataFrame:
     return records.class_records(read_tables(spark, tables_dir), window)
@@ -52,6 +54,16 @@ def _homeroom_records(spark: SparkSession, tables_dir: str, window: AttendanceWi
     return records.homeroom_records(read_tables(spark, tables_dir), window)
 
 
+def _class_statuses(spark: SparkSession, tables_dir: str, window: AttendanceWindow = SCHOOL_YEAR) -> DataFrame:
+    """Class records without their notes, for reports that only count."""
+    return records.class_records(read_tables(spark, tables_dir), window, notes=False)
+
+
+def _homeroom_statuses(spark: SparkSession, tables_dir: str, window: AttendanceWindow = SCHOOL_YEAR) -> DataFrame:
+    """Homeroom records without their notes, for reports that only count."""
+    return records.homeroom_records(read_tables(spark, tables_dir), window, notes=False)
+
+
 def _register_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = read_tables(spark, tables_dir)
     return reconcile.register_days(
@@ -88,54 +100,76 @@ def homeroom_mark_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Tallies ---------------------------------------------------------------------
 
 def weekly_absence_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.absence_leaders(_class_records(spark, tables_dir, LEADERS_WEEK))
+    return insights.absence_leaders(_class_statuses(spark, tables_dir, LEADERS_WEEK))
 
 
 def class_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tallies.status_totals(_class_records(spark, tables_dir), STUDENT_GROUP)
+    return tallies.status_totals(_class_statuses(spark, tables_dir), STUDENT_GROUP)
 
 
 def homeroom_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tallies.status_totals(_homeroom_records(spark, tables_dir), STUDENT_GROUP)
+    return tallies.status_totals(_homeroom_statuses(spark, tables_dir), STUDENT_GROUP)
 
 
 def class_cumulative_month_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-student lesson status totals for the month to date (monthly scope)."""
-    return tallies.status_totals(_class_records(spark, tables_dir, MONTH_TO_DATE), STUDENT_GROUP)
+    return tallies.status_totals(_class_statuses(spark, tables_dir, MONTH_TO_DATE), STUDENT_GROUP)
 
 
 def homeroom_cumulative_sun_thurs_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-student homeroom status totals for a Sunday-to-Thursday school week."""
-    return tallies.status_totals(_homeroom_records(spark, tables_dir, SUN_THURS_WEEK), STUDENT_GROUP)
+    return tallies.status_totals(_homeroom_statuses(spark, tables_dir, SUN_THURS_WEEK), STUDENT_GROUP)
+
+
+def class_cumulative_manual_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-student lesson totals that list Field Trip and Remote whether or not a mark has them."""
+    return tallies.status_totals(
+        _class_statuses(spark, tables_dir), STUDENT_GROUP, manual_statuses=["Field Trip", "Remote"]
+    )
+
+
+def homeroom_cumulative_custom_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-student homeroom totals for a school whose absence status is Excused, with those absences' cells."""
+    return tallies.totals_with_absences(_homeroom_records(spark, tables_dir), "Excused")
+
+
+def weekly_totals_restated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student totals of a weekly lesson report that change once the week's marks are imported again."""
+    tables = read_tables(spark, tables_dir)
+    batch = read_table(spark, tables_dir, "class_mark_import")
+    again = tables.with_marks(class_attendance=refresh.refresh_class_marks(tables.class_attendance, batch, REPORTED_WEEK))
+    return tallies.restated_totals(
+        records.class_records(tables, REPORTED_WEEK, notes=False), records.class_records(again, REPORTED_WEEK, notes=False)
+    )
 
 
 def class_cumulative_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tallies.status_totals(
-        _class_records(spark, tables_dir), ["class_key", "class_name", "program"], required=["class_key"]
+        _class_statuses(spark, tables_dir), ["class_key", "class_name", "program"], required=["class_key"]
     )
 
 
 def advisor_homeroom_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tallies.status_totals(_homeroom_records(spark, tables_dir), ["advisor"])
+    return tallies.status_totals(_homeroom_statuses(spark, tables_dir), ["advisor"])
 
 
 def class_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tallies.margin_table(_class_records(spark, tables_dir), ["status"], ["grade", "grade_no"], "status", "grade")
+    return tallies.margin_table(_class_statuses(spark, tables_dir), ["status"], ["grade", "grade_no"], "status", "grade")
 
 
 def homeroom_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tallies.margin_table(_homeroom_records(spark, tables_dir), ["status"], ["grade", "grade_no"], "status", "grade")
+    return tallies.margin_table(_homeroom_statuses(spark, tables_dir), ["status"], ["grade", "grade_no"], "status", "grade")
 
 
 def class_status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tallies.margin_table(
-        _class_records(spark, tables_dir), ["date", "status"], ["grade", "grade_no"], "status", "grade"
+        _class_statuses(spark, tables_dir), ["date", "status"], ["grade", "grade_no"], "status", "grade"
     )
 
 
 def homeroom_status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tallies.margin_table(
-        _homeroom_records(spark, tables_dir), ["date", "status"], ["grade", "grade_no", "advisor"], "status", "grade"
+        _homeroom_statuses(spark, tables_dir), ["date", "status"], ["grade", "grade_no", "advisor"], "status", "grade"
     )
 
 
@@ -207,19 +241,24 @@ def absence_note_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 def student_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = read_tables(spark, tables_dir)
     return insights.student_year_summary(
-        tables, records.class_records(tables, SCHOOL_YEAR), records.homeroom_records(tables, SCHOOL_YEAR)
+        tables, records.class_records(tables, SCHOOL_YEAR, notes=False), records.homeroom_records(tables, SCHOOL_YEAR, notes=False)
     )
 
 
+def skipped_lessons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lessons missed between two others that the student did not miss."""
+    return insights.skipped_lessons(_class_records(spark, tables_dir))
+
+
 def members_never_marked(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = read_tables(spark, tables_dir)
-    return insights.members_never_marked(tables, records.class_records(tables, SCHOOL_YEAR))
+    return insights.members_never_marked(tables, records.class_records(tables, SCHOOL_YEAR, notes=False))
 
 
 def homeroom_register_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = read_tables(spark, tables_dir)
     return insights.homeroom_register_coverage(
-        spark, tables, records.homeroom_records(tables, SCHOOL_YEAR), SCHOOL_YEAR
+        spark, tables, records.homeroom_records(tables, SCHOOL_YEAR, notes=False), SCHOOL_YEAR
     )
 
 
@@ -228,37 +267,37 @@ def status_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_absent_students(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.approx_daily_absent_students(_class_records(spark, tables_dir))
+    return insights.approx_daily_absent_students(_class_statuses(spark, tables_dir))
 
 
 def approx_absence_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.approx_absence_quantiles(_class_records(spark, tables_dir))
+    return insights.approx_absence_quantiles(_class_statuses(spark, tables_dir))
 
 
 def grade_weekly_absence_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.grade_weekly_absence_trend(_class_records(spark, tables_dir), SCHOOL_YEAR)
+    return insights.grade_weekly_absence_trend(_class_statuses(spark, tables_dir), SCHOOL_YEAR)
 
 
 def program_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.program_status_counts(_class_records(spark, tables_dir))
+    return insights.program_status_counts(_class_statuses(spark, tables_dir))
 
 
 def chronic_absence_students(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.chronic_absence_students(_class_records(spark, tables_dir))
+    return insights.chronic_absence_students(_class_statuses(spark, tables_dir))
 
 
 def homeroom_absence_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.homeroom_absence_streaks(_homeroom_records(spark, tables_dir))
+    return insights.homeroom_absence_streaks(_homeroom_statuses(spark, tables_dir))
 
 
 def period_day_absence_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.period_day_absence_profile(_class_records(spark, tables_dir))
+    return insights.period_day_absence_profile(_class_statuses(spark, tables_dir))
 
 
 def daily_status_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = read_tables(spark, tables_dir)
     return insights.daily_status_totals(
-        records.class_records(tables, SCHOOL_YEAR), records.homeroom_records(tables, SCHOOL_YEAR)
+        records.class_records(tables, SCHOOL_YEAR, notes=False), records.homeroom_records(tables, SCHOOL_YEAR, notes=False)
     )
 
 
@@ -306,9 +345,9 @@ def homeroom_mark_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def student_roster_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def student_roster_refresh(spark: SparkSession, tables_dir: str, job: str = "student_roster_refresh") -> DataFrame:
     """Upsert the roster batch into the student table and write the refreshed table."""
-    path = _folder(spark, "student_roster_refresh", "student")
+    path = _folder(spark, job, "student")
     refreshed = refresh.refresh_roster(
         read_table(spark, tables_dir, "student"), read_table(spark, tables_dir, "student_import")
     )
@@ -316,13 +355,15 @@ def student_roster_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(STUDENT_SCHEMA).parquet(path)
 
 
-def _mark_refresh(spark: SparkSession, tables_dir: str, register: str, batch: str, job: str) -> DataFrame:
+def _mark_refresh(
+    spark: SparkSession, tables_dir: str, register: str, batch: str, job: str, window: AttendanceWindow = IMPORT_WINDOW
+) -> DataFrame:
     keys = CLASS_MARK_KEY if register == "class_attendance" else HOMEROOM_MARK_KEY
     path = _folder(spark, job, register)
     # The mark table to refresh starts as a copy of the given register.
     marks.write_mark_table(read_table(spark, tables_dir, register), path)
     return marks.refresh_mark_table(
-        spark, path, SCHEMAS[register], read_table(spark, tables_dir, batch), keys, IMPORT_WINDOW
+        spark, path, SCHEMAS[register], read_table(spark, tables_dir, batch), keys, window
     )
 
 
@@ -336,19 +377,37 @@ def homeroom_mark_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _mark_refresh(spark, tables_dir, "homeroom_attendance", "homeroom_mark_import", "homeroom_mark_refresh")
 
 
+def daily_reconciliation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day's run: import roster and register corrections, then report where the registers disagree.
+
+    Writes the refreshed tables and one report per rule; returns the rows of both reports.
+    """
+    job = "daily_reconciliation_run"
+    tables = read_tables(spark, tables_dir).with_marks(
+        student=student_roster_refresh(spark, tables_dir, job),
+        class_attendance=_mark_refresh(spark, tables_dir, "class_attendance", "class_mark_import", job, DAILY),
+        homeroom_attendance=_mark_refresh(spark, tables_dir, "homeroom_attendance", "homeroom_mark_import", job, DAILY),
+    )
+    days = reconcile.register_days(records.class_records(tables, DAILY), records.homeroom_records(tables, DAILY)).checkpoint()
+    reports = []
+    for rule in (reconcile.HR_ABSENT_CLASS_ATTENDED, reconcile.HR_ATTENDED_CLASS_ABSENT):
+        flagged, path = reconcile.flagged_days(days, rule), _folder(spark, job, rule)
+        flagged.write.mode("overwrite").parquet(path)
+        reports.append(spark.read.schema(flagged.schema).parquet(path).select(F.lit(rule).alias("rule"), "*"))
+    return reports[0].unionAll(reports[1])
+
+
 def class_records_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the school year's class records as a plain CSV; returns its data lines."""
     path = _folder(spark, "class_records_csv_export", "class_records_csv")
-    header = bundles.write_class_records_csv(_class_records(spark, tables_dir), path)
-    return read_lines(spark, path, header)
+    return bundles.write_class_records_csv(_class_records(spark, tables_dir), path)
 
 
 def reconciliation_spreadsheet_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the homeroom-attended, class-absent rule as a spreadsheet CSV; returns its data lines."""
     path = _folder(spark, "reconciliation_spreadsheet_csv", reconcile.HR_ATTENDED_CLASS_ABSENT)
     flagged = reconcile.flagged_days(_register_days(spark, tables_dir), reconcile.HR_ATTENDED_CLASS_ABSENT)
-    header, _ = bundles.write_spreadsheet_csv(flagged, reconcile.HR_ATTENDED_CLASS_ABSENT, path)
-    return read_lines(spark, path, header)
+    return bundles.write_spreadsheet_csv(flagged.checkpoint(), reconcile.HR_ATTENDED_CLASS_ABSENT, path)
 
 
 def class_report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,6 +416,12 @@ def class_report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bundles.class_report_bundle(read_tables(spark, tables_dir), SCHOOL_YEAR, out)
 
 
+def class_report_bundle_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The school year's lesson report as its five CSV files, record by record."""
+    out = _folder(spark, "class_report_bundle_files")
+    return bundles.class_report_files(read_tables(spark, tables_dir), SCHOOL_YEAR, out)
+
+
 def homeroom_report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The school year's homeroom report, four named tables; returns the manifest."""
     out = _folder(spark, "homeroom_report_bundle")
@@ -378,7 +443,8 @@ def _stream_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 
 def _register_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return streams.read_stream(spark, tables_dir, SCHEMAS[name], f"{name}.parquet")
+    # The braces make the path a pattern, which a stream needs to read a single file as well as a folder of parts.
+    return streams.read_stream(spark, os.path.join(tables_dir, f"{{{name}.parquet}}"), SCHEMAS[name])
 
 
 def _streamed_tables(spark: SparkSession, tables_dir: str):

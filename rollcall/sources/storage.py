@@ -9,7 +9,6 @@ see the same files. The folder is read from the session, never invented here.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -29,8 +28,3 @@ def shared_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A stable folder for one job's tables: re-running the job replaces them."""
     return os.path.join(shared_root(spark), APP_FOLDER, job)
-
-
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, for results that must not mix between runs."""
-    return os.path.join(job_dir(spark, job), f"run-{uuid.uuid4().hex}")

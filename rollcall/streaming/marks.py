@@ -1,22 +1,19 @@
 """Structured Streaming jobs that keep mark tables and register counts current.
 
-Each job reads register rows as a file stream, keeps its progress in a
-checkpoint folder, and merges every micro-batch into a date-partitioned Parquet
-table with `foreachBatch`:
-
-* the batch is reduced to the newest row per key;
-* only the table partitions of the dates the batch touches are read, merged
-  with it (newest version per key wins), checkpointed to cut the lineage, and
-  rewritten with dynamic partition overwrite.
-
-The merge is idempotent and order-insensitive (a max per key), so a batch that
-is replayed after a restart changes nothing, and an older version arriving
-late never replaces a newer one. Streaming de-duplication keeps the keys it has
-seen in the state store; at scale, use the RocksDB state store provider.
+Each job reads register rows as a file stream, keeps its progress in a checkpoint
+folder, and writes every micro-batch with `foreachBatch` to a folder of its own,
+named by the batch number. Nothing that an earlier batch wrote is touched: a batch
+that is replayed after a stop, even one that was half written, replaces its own
+folder and nothing else, and a few late rows cost one small folder.
+
+Readers take the newest version of each key over all folders. `compact` writes those
+to a new table when the folders have become many. Streaming de-duplication keeps the
+keys it has seen in the state store; at scale, use the RocksDB state store provider.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -33,55 +30,53 @@ BATCH = "batch_id"
 
 
 def read_stream(
-    spark: SparkSession, folder: str, schema: StructType, file_filter: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of `folder` (optionally only those matching `file_filter`)."""
+    """Stream the Parquet files of a folder, or of all that a path pattern matches."""
     reader = spark.readStream.schema(schema)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
-def read_date_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A date-partitioned table, empty if it does not exist yet."""
+def read_versions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows that batches have written, with their batch number; empty if there is no table yet."""
+    schema = StructType([*schema.fields, StructField(BATCH, LongType())])
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
-def merge_into_date_table(
-    batch: DataFrame, path: str, schema: StructType, keys: Sequence[str], version: str,
-    live_flag: str | None = None,
-) -> None:
-    """Merge rows into a date-partitioned table: per key the greatest `version` wins.
+def read_newest(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], version: str) -> DataFrame:
+    """The row with the greatest `version` of every key."""
+    return latest_versions(read_versions(spark, path, schema), keys, version).select(*schema.fieldNames())
 
-    Only the partitions of the dates present in `batch` are read and rewritten.
-    With `live_flag`, a row whose flag is false is stored only when it replaces a
-    stored row (a retraction); otherwise it is dropped, so the table holds what
-    was ever live rather than every key ever evaluated.
+
+def write_batch(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str], version: str, live_flag: str | None = None) -> None:
+    """Write a batch's newest row per key to the batch's own folder.
+
+    With `live_flag`, a row whose flag is false is written only if earlier batches wrote
+    its key (a retraction), so the table holds what was ever live rather than every key
+    ever evaluated.
     """
-    spark = batch.sparkSession
-    newest = latest_versions(batch.select(*schema.fieldNames()), keys, version)
-    dates = newest.select("date").distinct()
-    current = read_date_table(spark, path, schema).join(F.broadcast(dates), "date", "left_semi")
-    merged = latest_versions(current.unionByName(newest), keys, version).select(*schema.fieldNames())
+    newest = latest_versions(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), keys, version).drop(BATCH)
     if live_flag:
-        stored = current.select(*keys).withColumn("_stored", F.lit(True))
-        merged = merged.join(stored, list(keys), "left").where(
-            F.col(live_flag) | F.col("_stored").isNotNull()
-        ).select(*schema.fieldNames())
-    # The merged rows replace the partitions they were read from, so cut the lineage first.
-    merged = merged.checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(path)
-    )
+        earlier = read_versions(batch.sparkSession, path, batch.schema).where(F.col(BATCH) < batch_id)
+        retracted = newest.where(~F.col(live_flag)).join(earlier, list(keys), "left_semi")
+        newest = newest.where(live_flag).unionByName(retracted)
+    newest.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH}={batch_id}"))
+
+
+def compact(spark: SparkSession, path: str, new_path: str, schema: StructType, keys: Sequence[str], version: str) -> None:
+    """Write the newest version of every key to a new table that later batches can go on with."""
+    rows = read_versions(spark, path, schema)
+    last = rows.agg(F.max(BATCH)).first()[0]
+    if last is not None:
+        newest = latest_versions(rows, keys, version).select(*schema.fieldNames())
+        newest.write.mode("overwrite").parquet(os.path.join(new_path, f"{BATCH}={last}"))
 
 
 def _run(stream: DataFrame, merge: Callable[[DataFrame, int], None], progress: str, mode: str) -> None:
@@ -104,16 +99,8 @@ def upsert_mark_stream(
     in which versions arrive. Processes what is available, then returns the table.
     """
     schema = marks.schema
-    _run(marks, lambda df, _: merge_into_date_table(df, table_path, schema, keys, "imported_at"), progress_path, "append")
-    return read_date_table(marks.sparkSession, table_path, schema)
-
-
-def _with_batch(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-
-
-def _versioned(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField(BATCH, LongType())])
+    _run(marks, lambda df, batch_id: write_batch(df, batch_id, table_path, keys, "imported_at"), progress_path, "append")
+    return read_newest(marks.sparkSession, table_path, schema, keys, "imported_at")
 
 
 def stream_status_counts(marks: DataFrame, table_path: str, progress_path: str) -> DataFrame:
@@ -129,13 +116,9 @@ def stream_status_counts(marks: DataFrame, table_path: str, progress_path: str)
         .groupBy("date", "status")
         .agg(F.count(F.lit(1)).alias("marks"))
     )
-    schema = _versioned(schema_of(("date", DateType()), ("status", StringType()), ("marks", LongType())))
-
-    def merge(df: DataFrame, batch_id: int) -> None:
-        merge_into_date_table(_with_batch(df, batch_id), table_path, schema, ["date", "status"], BATCH)
-
-    _run(counts, merge, progress_path, "update")
-    return read_date_table(marks.sparkSession, table_path, schema).drop(BATCH)
+    schema, keys = schema_of(("date", DateType()), ("status", StringType()), ("marks", LongType())), ["date", "status"]
+    _run(counts, lambda df, batch_id: write_batch(df, batch_id, table_path, keys, BATCH), progress_path, "update")
+    return read_newest(marks.sparkSession, table_path, schema, keys, BATCH)
 
 
 def _streamed_counts(tables: AttendanceTables, window: AttendanceWindow, absent_status: str) -> DataFrame:
@@ -161,13 +144,9 @@ def stream_daily_register_counts(
     roster tables are static and read as they are (stream-static joins). The
     record rules and de-duplication are those of the batch reports.
     """
-    schema = _versioned(COUNTS_SCHEMA)
-
-    def merge(df: DataFrame, batch_id: int) -> None:
-        merge_into_date_table(_with_batch(df, batch_id), table_path, schema, ["student_id", "date"], BATCH)
-
-    _run(_streamed_counts(tables, window, absent_status), merge, progress_path, "update")
-    return read_date_table(tables.student.sparkSession, table_path, schema).drop(BATCH)
+    counts, keys = _streamed_counts(tables, window, absent_status), ["student_id", "date"]
+    _run(counts, lambda df, batch_id: write_batch(df, batch_id, table_path, keys, BATCH), progress_path, "update")
+    return read_newest(tables.student.sparkSession, table_path, COUNTS_SCHEMA, keys, BATCH)
 
 
 ALERT_SCHEMA = schema_of(
@@ -187,7 +166,7 @@ def stream_disagreement_alerts(
     rows make it stop qualifying; days that never qualified are not stored.
     Returns the active alerts.
     """
-    schema = _versioned(ALERT_SCHEMA)
+    keys = ["rule", "student_id", "date"]
 
     def merge(df: DataFrame, batch_id: int) -> None:
         alerts = [
@@ -201,9 +180,8 @@ def stream_disagreement_alerts(
                 (reconcile.HR_ATTENDED_CLASS_ABSENT, "classes_absent"),
             ]
         ]
-        evaluated = _with_batch(alerts[0].unionByName(alerts[1]), batch_id)
-        merge_into_date_table(evaluated, table_path, schema, ["rule", "student_id", "date"], BATCH, "active")
+        write_batch(alerts[0].unionByName(alerts[1]), batch_id, table_path, keys, BATCH, "active")
 
     _run(_streamed_counts(tables, window, absent_status), merge, progress_path, "update")
-    stored = read_date_table(tables.student.sparkSession, table_path, schema)
+    stored = read_newest(tables.student.sparkSession, table_path, ALERT_SCHEMA, keys, BATCH)
     return stored.where("active").select("rule", "date", "student_id", "class_count")

@@ -10,7 +10,6 @@ import os
 
 from rollcall.plans.bundles import spreadsheet_lines, write_class_records_csv, write_spreadsheet_csv
 from rollcall.operators import reconcile
-from rollcall.sources.exports import read_lines
 
 
 def _document(path: str) -> str:
@@ -29,7 +28,7 @@ def test_class_records_csv_minimal_quoting(spark, scratch_dir):
         "grade string, grade_no int, program string, date date, day string, period int, status string, note string",
     )
     path = os.path.join(scratch_dir, "csv")
-    header = write_class_records_csv(recs, path)
+    written = write_class_records_csv(recs, path)
     text = _document(path)
     assert text.splitlines() == [
         "Student Id,Student Name,Class,Grade,Grade #,Program,Date,Day,Period,Status,Note",
@@ -38,7 +37,7 @@ def test_class_records_csv_minimal_quoting(spark, scratch_dir):
     ]
     parsed = list(csv.reader(io.StringIO(text)))
     assert parsed[1][1] == "Ada, Jr." and parsed[1][10] == 'said "bus"' and parsed[2][1] == " Ben "
-    assert sorted(r.line for r in read_lines(spark, path, header).collect()) == sorted(text.splitlines()[1:])
+    assert sorted(r.line for r in written.collect()) == sorted(text.splitlines()[1:])
 
 
 def test_spreadsheet_csv_quotes_text_and_keeps_zeros(spark, scratch_dir):
@@ -53,10 +52,10 @@ def test_spreadsheet_csv_quotes_text_and_keeps_zeros(spark, scratch_dir):
         "classes array<struct<class_name:string,label:string>>",
     )
     path = os.path.join(scratch_dir, "sheet")
-    header, rows = write_spreadsheet_csv(flagged, reconcile.HR_ATTENDED_CLASS_ABSENT, path, single_file=True)
-    assert rows == 2
-    assert len(glob.glob(os.path.join(path, "part-*"))) == 1
+    written = write_spreadsheet_csv(flagged, reconcile.HR_ATTENDED_CLASS_ABSENT, path)
+    _, header = spreadsheet_lines(flagged, reconcile.HR_ATTENDED_CLASS_ABSENT)
     lines = _document(path).splitlines()
+    assert sorted(r.line for r in written.collect()) == sorted(lines[1:])
     assert lines[0] == header
     assert header.endswith('"Count of Classes Absent","Class1","StatusNote1","Class2","StatusNote2"')
     assert lines[1] == ('"2026-01-05","=""007""","Ada","Class of 2030","Dr. Ito","Grade 9",9,"Present",3,2,'
