@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -46,6 +47,25 @@ def test_date_filters_reach_the_register_scan(spark, data_root):
     assert "struct<student_id:bigint,class_id:bigint,date:date,period:int,status:string,note:string>" in read_schema
 
 
+@pytest.mark.parametrize("name", ["class_records", "unmarked_lessons", "class_cumulative_by_class", "members_never_marked"])
+def test_marks_are_dealt_out_once_by_class_and_student(spark, data_root, name):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    exchanges = [part for part in plan.split("\n\n") if "REPARTITION_BY_COL" in part]
+    assert exchanges and all("hashpartitioning(class_key" in part and "student_key" in part for part in exchanges)
+    by_class = [part for part in plan.split("\n\n") if re.search(r"hashpartitioning\(class_key#\w+, \d+\)", part)]
+    assert not any("period" in part for part in by_class)
+
+
+def test_counts_leave_notes_in_the_scan(spark, data_root):
+    plan = _plan(jobs.program_status_counts(spark, os.path.join(data_root, "sf0.001")))
+    assert "note" not in plan
+
+
 def test_column_pruning_reaches_the_roster_scan(spark, data_root):
     plan = _plan(jobs.class_records(spark, os.path.join(data_root, "sf0.001")))
     student_scan = plan[plan.index("student.parquet"):]

@@ -11,10 +11,15 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.types import DateType, LongType, StringType
 
 from rollcall.operators.refresh import latest_versions
-from rollcall.sources.tables import CLASS_MARK_KEY, SCHEMAS
-from rollcall.streaming.marks import read_stream, stream_status_counts, upsert_mark_stream
+from rollcall.plans import jobs
+from rollcall.sources.tables import CLASS_MARK_KEY, SCHEMAS, schema_of
+from rollcall.streaming.marks import (
+    BATCH, compact, read_newest, read_stream, stream_status_counts, upsert_mark_stream, write_batch,
+)
 
 T = dt.datetime
 D = dt.date
@@ -119,3 +124,46 @@ def test_alerts_follow_the_registers_and_retract(spark, scratch_dir):
     found, tally = run()
     assert tally == [("007", day, 0, 1, 2, 0)]
     assert found == []
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, scratch_dir):
+    """The same rows come from one file per table and from folders of part files."""
+    single = os.path.join(data_root, "sf0.001")
+    parts = os.path.join(scratch_dir, "parts")
+    for name in SCHEMAS:
+        spark.read.parquet(os.path.join(single, f"{name}.parquet")).repartition(2).write.parquet(os.path.join(parts, f"{name}.parquet"))
+    for job in (
+        jobs.class_mark_import_stream_upsert, jobs.class_status_stream_counts,
+        jobs.daily_register_counts_stream, jobs.register_disagreement_stream_alerts,
+    ):
+        expected = sorted(map(repr, job(spark, single).collect()))
+        assert expected and sorted(map(repr, job(spark, parts).collect())) == expected, job.__name__
+
+
+COUNTS = schema_of(("date", DateType()), ("status", StringType()), ("marks", LongType()))
+
+
+def test_a_half_written_batch_is_replaced_by_its_replay(spark, scratch_dir):
+    table, keys = os.path.join(scratch_dir, "table"), ["date", "status"]
+    batch = lambda *rows: spark.createDataFrame([(D(2026, 5, 4), *row) for row in rows], COUNTS)
+    write_batch(batch(("Absent", 1), ("Late", 5)), 0, table, keys, BATCH)
+    # A stop while the second batch was written left only some of its rows.
+    batch(("Absent", 2)).write.parquet(os.path.join(table, f"{BATCH}=1"))
+    write_batch(batch(("Absent", 2), ("Present", 7)), 1, table, keys, BATCH)
+    current = lambda path: sorted((r.status, r.marks) for r in read_newest(spark, path, COUNTS, keys, BATCH).collect())
+    assert current(table) == [("Absent", 2), ("Late", 5), ("Present", 7)]
+    compacted = os.path.join(scratch_dir, "compacted")
+    compact(spark, table, compacted, COUNTS, keys, BATCH)
+    assert current(compacted) == current(table)
+    write_batch(batch(("Late", 6)), 2, compacted, keys, BATCH)
+    assert current(compacted) == [("Absent", 2), ("Late", 6), ("Present", 7)]
+
+
+def test_only_a_missing_table_counts_as_empty(spark, scratch_dir):
+    assert read_newest(spark, os.path.join(scratch_dir, "none"), COUNTS, ["date"], BATCH).collect() == []
+    broken = os.path.join(scratch_dir, "broken", f"{BATCH}=0")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w", encoding="utf-8") as file:
+        file.write("no table")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_newest(spark, os.path.dirname(broken), COUNTS, ["date"], BATCH).collect()
