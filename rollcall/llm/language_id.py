@@ -165,10 +165,12 @@ def learned_model(documents: DataFrame) -> LanguageModel:
     """A model learned from the documents' own language labels, outside the held-out third.
 
     It is fitted on at most about SAMPLE_PER_LANGUAGE texts a language, none longer than
-    SAMPLE_CHARS characters.
+    SAMPLE_CHARS characters. Documents without any label to learn from are an error.
     """
     labelled = documents.where(~held_out() & (F.length("text") <= SAMPLE_CHARS) & F.col("text").rlike(r"\p{L}"))
     rows = labelled_sample(labelled.select("doc_id", "text", "lang"), "lang", SAMPLE_PER_LANGUAGE)
+    if not rows and documents.isEmpty():
+        return LanguageModel([UNKNOWN], np.zeros((1 << BUCKET_BITS, 1), np.float32), 1.0)
     return train([(row.text, row.lang) for row in rows])
 
 
