@@ -37,6 +37,8 @@ THRESHOLD = 0.7
 SHORTEST_TERM = 4
 SHORTEST_FUZZY = 5
 QUOTED_FACTOR = 0.25
+#: Matches that mark toxic documents less clearly than this don't count.
+WEAK = 1.0
 #: Insults to start from.
 INSULTS = (
     "clown", "cretin", "disgusting", "dumbass", "filth", "idiot", "imbecile", "loser", "moron", "pathetic",
@@ -163,23 +165,37 @@ def evidence(automaton: Automaton, in_word: np.ndarray, texts: str, ends: np.nda
 
 
 def learned_terms(bags: list[set[str]], toxic: np.ndarray) -> list[str]:
-    """Word beginnings that many toxic documents hold and next to no others."""
-    counts = [Counter(), Counter()]
-    for words, label in zip(bags, toxic, strict=True):
-        counts[label].update({word[:k] for word in words for k in range(SHORTEST_TERM, min(len(word), 12) + 1)})
-    clean, marked = counts
-    least = max(4, 0.01 * toxic.sum())
+    """Word beginnings that many toxic documents hold and next to no others.
+
+    A term is taken if it marks documents that no better term marks yet, or very many.
+    Copies of one toxic document also share their harmless words, which mark nothing new.
+    """
+    stems = [{word[:k] for word in words for k in range(SHORTEST_TERM, min(len(word), 12) + 1)} for words in bags]
+    clean, marked = (Counter(s for found, label in zip(stems, toxic, strict=True) if label == side for s in found) for side in (0, 1))
+    least, many = max(4, 0.01 * toxic.sum()), max(8, 0.05 * toxic.sum())
     good = {t for t, n in marked.items() if n >= least and clean[t] <= 0.02 * n}
-    terms = []
-    for stem in sorted(t for t in good if t[:-1] not in good):
+    terms, open_bags = [], [found & good for found, label in zip(stems, toxic, strict=True) if label]
+    for stem in sorted((t for t in good if t[:-1] not in good), key=lambda t: (-marked[t], t)):
+        if marked[stem] < many and sum(stem in found for found in open_bags) < least:
+            continue
+        open_bags = [found for found in open_bags if stem not in found]
         while longer := [t for t in good if t[:-1] == stem and marked[t] >= 0.9 * marked[stem]]:
             stem = longer[0]  # as long as nearly all of its words go on the same way
         terms.append(stem)
     return terms
 
 
+def total_evidence(text: np.ndarray, weights: np.ndarray, kind: np.ndarray, factor: np.ndarray, count: int) -> np.ndarray:
+    """Sum of weights over the different kinds of match in each text, each at its clearest; at most 8."""
+    order = np.lexsort((-factor, kind, text))
+    text, kind, factor = text[order], kind[order], factor[order]
+    first = (np.diff(text, prepend=-1) != 0) | (np.diff(kind, prepend=-1) != 0)
+    return np.minimum(np.bincount(text[first], weights[kind[first]] * factor[first], count), 8)
+
+
 def train(sample: list[tuple[str, int]]) -> ToxicityModel:
-    """Learn terms, their weights and the logistic curve from (text, 0 or 1) pairs."""
+    """Learn terms, their weights and the logistic curve from (text, 0 or 1) pairs; copies count once."""
+    sample = sorted(dict(sample).items())
     texts, toxic = [text.lower() for text, _ in sample], np.array([label for _, label in sample], int)
     learned = learned_terms([set(_WORD.findall(text)) for text in texts], toxic)
     terms = sorted({*learned, *(t for t in INSULTS if not any(t.startswith(x) for x in learned))})
@@ -190,7 +206,8 @@ def train(sample: list[tuple[str, int]]) -> ToxicityModel:
     in_toxic = np.bincount(pairs[:, 1], toxic[pairs[:, 0]], 2 * len(terms))
     in_clean = np.bincount(pairs[:, 1], 1 - toxic[pairs[:, 0]], 2 * len(terms))
     weights = np.clip(np.log((in_toxic + 1) / (toxic.sum() + 2)) - np.log((in_clean + 0.2) / (len(toxic) - toxic.sum() + 2)), 0, 4)
-    sums = np.minimum(np.bincount(text, weights[kind] * factor, len(texts)), 8)
+    weights[weights < WEAK] = 0
+    sums = total_evidence(text, weights, kind, factor, len(texts))
     offset, slope = -3.0, 1.5
     for _ in range(50):  # Newton steps, held near the starting values where labels are few
         chance = 1 / (1 + np.exp(-(offset + slope * sums)))
@@ -216,7 +233,7 @@ def score_texts(documents: DataFrame, model: ToxicityModel, text: str = "text")
             lower = [t.lower() for t in pc.fill_null(rows.column(text), "").to_pylist()]
             ends = np.cumsum([len(t) + 1 for t in lower])
             owner, kind, factor = evidence(model.automaton, in_word, "\n".join(lower) + "\n", ends)
-            sums = np.minimum(np.bincount(owner, model.weights[kind] * factor, len(rows)), 8)
+            sums = total_evidence(owner, model.weights, kind, factor, len(rows))
             scores = 1 / (1 + np.exp(-(model.offset + model.slope * sums)))
             columns = [pa.array(scores), pa.array((scores >= THRESHOLD).astype(np.int32))]
             yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in others), *columns], [*others, *added])
