@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rollcall.llm.arrays import read_documents
 
 SHARDS = 64
+FILE_WORDS = 20_000_000
 MOST_REPEATS = 2
 MIX_SHARE = 1.5
 WEIGHTS = (5, 2, 1)
@@ -216,5 +217,8 @@ def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> D
     sized = documents.select("source", document_key().alias("key"), word_count("text").alias("size")).checkpoint()
     keyed = documents.select(F.struct("*").alias("document"), "source", document_key().alias("key"))
     taken = mix(keyed, sized).select("document", F.explode("draws").alias("shard"))
-    order = random_order("place", "shard", "document.doc_id", "document.text")
-    return taken.repartition("shard").sortWithinPartitions("shard", order).select("document.*")
+    # A shard in random order can be parted by that order into files that are mixed alike.
+    words = sized.agg(F.sum("size")).first()[0] or 0
+    parts = int(MIX_SHARE * words // (SHARDS * FILE_WORDS)) + 1
+    taken = taken.withColumn("place", random_order("place", "shard", "document.doc_id", "document.text"))
+    return taken.repartition("shard", F.pmod("place", F.lit(parts))).sortWithinPartitions("shard", "place").select("document.*")
