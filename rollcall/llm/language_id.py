@@ -34,6 +34,8 @@ DIMENSIONS = 12
 EPOCHS = 6
 #: Share of texts in known languages that rejection may cost.
 REJECTED_SHARE = 0.001
+#: Texts whose likeliest language is this many times likelier than by chance are never rejected.
+CLEARER_THAN_CHANCE = 1.5
 _LETTER = np.array([chr(b).isalpha() or b >= 128 for b in range(256)])
 ADDED = T.StructType([
     T.StructField("lang_pred", T.StringType(), False),
@@ -118,7 +120,7 @@ def train(sample: list[tuple[str, str]], seed: int = 7) -> LanguageModel:
 
     heat = min(np.geomspace(0.1, 20, 40), key=surprise)
     best = chances(heat).max(1)
-    return LanguageModel(languages, (votes * heat).astype(np.float32), float(min(0.5, np.quantile(best, REJECTED_SHARE))))
+    return LanguageModel(languages, (votes * heat).astype(np.float32), float(min(CLEARER_THAN_CHANCE / len(languages), np.quantile(best, REJECTED_SHARE))))
 
 
 def predict(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -14,12 +14,14 @@ them travels on, so neither copies nor periodic text can fill a bucket. Equal te
 compared once: all of them repeat wholly if they are long enough for one window.
 
 Texts are UTF-8 bytes; null texts are empty. Matches never cross texts. Repeated rows are
-copies of each other. Windows are compared by 64-bit fingerprints.
+copies of each other. Windows are compared by fingerprints of 56 bits and the bucket's number,
+64 bits in all from 128 shuffle partitions on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +55,17 @@ def packed(values: np.ndarray, size: int) -> np.ndarray:
     return np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1)[:, :size]).ravel()
 
 
+def pack_places(places: np.ndarray) -> bytes:
+    """Ascending places as steps, their lowest bytes first: small steps leave the rest zero, which compresses to nothing."""
+    return np.ascontiguousarray(np.diff(places.astype(np.uint32), prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def read_places(packed: bytes) -> np.ndarray:
+    """Undo `pack_places`."""
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 def groups_of(table: pa.Table, key: str) -> Iterator[pa.Table]:
     """The rows of each value of a sorted column."""
     values = table.column(key).to_numpy()
@@ -61,8 +74,8 @@ def groups_of(table: pa.Table, key: str) -> Iterator[pa.Table]:
         yield table.slice(begin, end - begin)
 
 
-def cut_rows(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.array([data[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
+def cut_rows(data: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    return [data[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 def repeats(texts: DataFrame, choose: Chooser, width: int, name_bytes: int, buckets: int) -> DataFrame:
@@ -87,14 +100,17 @@ def repeats(texts: DataFrame, choose: Chooser, width: int, name_bytes: int, buck
             places = np.where(several, WITNESS, at[begins]).astype(np.uint32)
             names = names[begins]
             bucket = (names >> np.uint64(64 - bits)).astype(np.int64)
+            order = np.lexsort((places, bucket))  # ascending places take little room
+            names, places, bucket = names[order], places[order], bucket[order]
             used = np.flatnonzero(np.diff(bucket, prepend=-1))
             bounds = np.append(used, len(names))
             number = int(keys[:8].view(np.int64)[0])
+            short = packed((names << np.uint64(bits)) >> np.uint64(64 - 8 * name_bytes), name_bytes)
             columns = [
                 pa.array(np.append(bucket[used], number % buckets).astype(np.int32)),
                 pa.array(np.full(len(used) + 1, number)),
-                pa.concat_arrays([cut_rows(packed((names << np.uint64(bits)) >> np.uint64(64 - 8 * name_bytes), name_bytes), bounds * name_bytes), pa.array([b""], pa.binary())]),
-                pa.concat_arrays([cut_rows(places.view(np.uint8), bounds * 4), pa.array([at[known].astype(np.uint32).tobytes()], pa.binary())]),
+                pa.array([*cut_rows(short, bounds * name_bytes), b""], pa.binary()),
+                pa.array([*(pack_places(places[a:b]) for a, b in pairwise(bounds)), pack_places(np.sort(at[known]))], pa.binary()),
                 pa.array([*[None] * len(used), keys.tobytes()], pa.binary()),
                 pa.array([*[None] * len(used), offsets.tobytes()], pa.binary()),
             ]
@@ -114,15 +130,15 @@ def repeats(texts: DataFrame, choose: Chooser, width: int, name_bytes: int, buck
                 again = np.zeros(len(names), bool)
                 again[order[1:]] = same
                 again[order[:-1]] |= same
-                sent, starts = text_buffers(group.column("places").combine_chunks())
+                sent = group.column("places").to_pylist()
                 table_row = np.flatnonzero(np.diff(offsets) == 0)
-                places = np.concatenate([sent[starts[i] : starts[i + 1]].view(np.uint32) for i in range(len(group)) if offsets[i + 1] > offsets[i]] or [np.empty(0, np.uint32)])
+                places = np.concatenate([read_places(x) for x, n in zip(sent, np.diff(offsets), strict=True) if n] or [np.empty(0, np.uint32)])
                 again &= places != WITNESS
                 found, where = places[again], row[again]
                 bounds = np.searchsorted(where, np.arange(len(group) + 1))
-                out = [found[bounds[i] : bounds[i + 1]].tobytes() for i in range(len(group))]
+                out = [pack_places(found[a:b]) for a, b in pairwise(bounds)]
                 for i in table_row:
-                    out[i] = sent[starts[i] : starts[i + 1]].tobytes()
+                    out[i] = sent[i]
                 result = pa.table({"slice": group.column("slice"), "places": pa.array(out, pa.binary()), "keys": group.column("keys"), "starts": group.column("starts")})
                 used = np.array([len(x) > 0 for x in out])
                 used[table_row] = True
@@ -132,12 +148,12 @@ def repeats(texts: DataFrame, choose: Chooser, width: int, name_bytes: int, buck
         """Bring the places of a slice back to its texts."""
         for table in whole_keys(batches, "slice", 1):
             for group in (rows.to_pydict() for rows in groups_of(table, "slice")):
-                places = np.sort(np.concatenate([np.frombuffer(x, np.uint32) for x in group["places"]])).astype(np.int64)
+                places = np.sort(np.concatenate([read_places(x) for x in group["places"]])).astype(np.int64)
                 keys, starts = next((k, np.frombuffer(s, np.int64)) for k, s in zip(group["keys"], group["starts"], strict=True) if k)
                 text = np.searchsorted(starts, places, "right") - 1
                 bounds = np.searchsorted(text, np.arange(len(starts)))
                 some = np.flatnonzero(np.diff(bounds))
-                out = [(places[bounds[i] : bounds[i + 1]] - starts[i]).astype(np.uint32).tobytes() for i in some]
+                out = [pack_places(places[bounds[i] : bounds[i + 1]] - starts[i]) for i in some]
                 yield pa.RecordBatch.from_arrays([pa.array([keys[16 * i : 16 * i + 16] for i in some], pa.binary()), pa.array(out, pa.binary())], ["key", "places"])
 
     sorted_names = texts.mapInArrow(send, SENT).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort_names, "slice long, places binary, keys binary, starts binary")
@@ -166,8 +182,8 @@ def window_positions(window: int) -> Chooser:
     period = cover_period(window)
 
     def choose(rows: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
-        names, bounds = text_buffers(rows.column("places"))
-        names, text = names.view(np.uint32).astype(np.int64), np.repeat(np.arange(len(rows)), np.diff(bounds) // 4)
+        found = [read_places(x) for x in rows.column("places").to_pylist()]
+        names, text = np.concatenate(found).astype(np.int64), np.repeat(np.arange(len(rows)), list(map(len, found)))
         last = np.minimum(names, np.diff(offsets)[text] - window)
         first = np.maximum(names - period + 1, 0)
         fits = first <= last
@@ -203,8 +219,8 @@ def clean_texts(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
     buckets = 1 << (2 * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
     texts = keyed.groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     period = cover_period(window)
-    names = repeats(texts, cover_positions(window), window - period + 1, 5, buckets)
-    found = repeats(texts.join(names, "key"), window_positions(window), window, 8, buckets)
+    names = repeats(texts, cover_positions(window), window - period + 1, 4, buckets)
+    found = repeats(texts.join(names, "key"), window_positions(window), window, 7, buckets)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "text", SLICE):
@@ -216,7 +232,7 @@ def clean_texts(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
                 if copies > 1 and len(text) >= window:
                     gone[:] = True
                 elif places:
-                    gone = covered(len(text), np.frombuffer(places, np.uint32).astype(np.int64), window)
+                    gone = covered(len(text), read_places(places).astype(np.int64), window)
                 spans = np.count_nonzero(gone[:1]) + np.count_nonzero(gone[1:] & ~gone[:-1])
                 out.append((text[~gone].tobytes(), len(text), np.count_nonzero(gone), spans))
             kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
