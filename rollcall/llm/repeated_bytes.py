@@ -15,7 +15,7 @@ compared once: all of them repeat wholly if they are long enough for one window.
 
 Texts are UTF-8 bytes; null texts are empty. Matches never cross texts. Repeated rows are
 copies of each other. Windows are compared by fingerprints of 56 bits and the bucket's number,
-64 bits in all from 128 shuffle partitions on.
+64 bits in all from 129 shuffle partitions on.
 """
 
 from __future__ import annotations
@@ -216,7 +216,7 @@ def clean_texts(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
     The distinct texts are read three times in one plan, for names, for windows and for the
     cut, always with the same columns, so that Spark shuffles them once.
     """
-    buckets = 1 << (2 * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+    buckets = 1 << (max(2, int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))) - 1).bit_length()
     texts = keyed.groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     period = cover_period(window)
     names = repeats(texts, cover_positions(window), window - period + 1, 4, buckets)
