@@ -2,8 +2,9 @@
 
 The documents of a source fall into blocks by a hash. The mix takes whole passes over a
 source and, for the rest of its target, blocks in a permuted order; the block at which the
-target would be passed is taken document by document. The exact block quotas are then dealt to the
-output shards by a binary tree: each node draws, without replacement, which of its blocks
+target would be passed is taken document by document. Room that it leaves, for instance because a
+very long document doesn't fit, is carried on to documents of the later blocks until none fits. The
+exact block quotas are then dealt to the output shards by a binary tree: each node draws, without replacement, which of its blocks
 go to its left half, so that every shard gets the mixture that a full shuffle would give
 it. Each shard takes its own slice of a source's permuted blocks, and its documents are
 shuffled within the shard by a hash.
@@ -115,24 +116,66 @@ def split_blocks(quotas: DataFrame, shards: int) -> DataFrame:
 
 
 def edge_documents(documents: Column, room: Column) -> Column:
-    """Which documents of the edge block still fit: those up to `cut` in random order, then single ones.
+    """Which documents of a block still fit: those up to `cut` in random order, then single ones; and the room left.
 
-    After the first document that doesn't fit, up to 64 later ones that do are listed one by one.
+    After the first document that doesn't fit, the later ones that do are listed one by one.
+    Together they are shorter than that document.
     """
     none = F.array().cast("array<long>")
     start = F.struct(room.cast("double").alias("room"), F.lit(None).cast("long").alias("cut"), F.lit(True).alias("open"), none.alias("extra"))
 
     def take(state: Column, document: Column) -> Column:
         fits = document["size"] <= state["room"]
-        listed = fits & ~state["open"] & (F.size(state["extra"]) < 64)
+        listed = fits & ~state["open"]
         return F.struct(
-            F.when(fits & (state["open"] | listed), state["room"] - document["size"]).otherwise(state["room"]).alias("room"),
+            F.when(fits, state["room"] - document["size"]).otherwise(state["room"]).alias("room"),
             F.when(fits & state["open"], document["key"]).otherwise(state["cut"]).alias("cut"),
             (state["open"] & fits).alias("open"),
             F.when(listed, F.concat(state["extra"], F.array(document["key"]))).otherwise(state["extra"]).alias("extra"),
         )
 
-    return F.aggregate(F.sort_array(documents), start, take, lambda state: F.struct(state["cut"].alias("cut"), state["extra"].alias("extra")))
+    return F.aggregate(F.sort_array(documents), start, take, lambda state: F.struct(*(state[c].alias(c) for c in ("cut", "extra", "room"))))
+
+
+def is_taken(fit: Column, key: Column) -> Column:
+    """Whether a document is among those that `edge_documents` found to fit."""
+    return F.coalesce(fit["cut"] >= key, F.lit(False)) | F.coalesce(F.array_contains(fit["extra"], key), F.lit(False))
+
+
+def carried_documents(placed: DataFrame, blocks: DataFrame, left: DataFrame) -> DataFrame:
+    """(name, in_block, carried): keys of the documents that fill the room left after each source's edge block.
+
+    `left` holds (name, room, last), where `last` is the place of the edge block. Each round
+    looks only at later documents that fit the room by themselves, goes through their blocks in
+    order as far as the room reaches, and hands on what is left. What is carried is shorter
+    than one document of the edge block, so the lists stay small.
+    """
+    in_source = F.col("source").eqNullSafe(F.col("name"))
+    places = blocks.select(F.col("source").alias("of_source"), F.col("block").alias("of_block"), "place")
+    carried = left.select("name", F.lit(0).cast("long").alias("in_block"), F.array().cast("array<long>").alias("carried")).limit(0)
+    left = left.where("room >= 1").checkpoint()
+    while not left.isEmpty():
+        fitting = (
+            placed.select("source", "block", "key", "size").join(F.broadcast(left), in_source & F.col("size").between(1, F.col("room")))
+            .groupBy("name", "block", "key", "room", "last").agg(F.sum("size").alias("size")).where("size <= room")
+            .join(places, F.col("name").eqNullSafe(F.col("of_source")) & (F.col("block") == F.col("of_block"))).where("place > last")
+            .select("name", "block", "place", "key", "size", "room").checkpoint()
+        )
+        before = Window.partitionBy("name").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+        reached = (
+            fitting.groupBy("name", "place", "room").agg(F.sum("size").alias("words"))
+            .withColumn("open", F.col("room") - F.coalesce(F.sum("words").over(before), F.lit(0))).where("open > 0")
+            .select(F.col("name").alias("of_source"), F.col("place").alias("at"), "open")
+        )
+        found = (
+            fitting.join(reached, F.col("name").eqNullSafe(F.col("of_source")) & (F.col("place") == F.col("at")))
+            .groupBy("name", "block", "place", "open").agg(F.collect_list(F.struct("key", "size")).alias("documents"))
+            .withColumn("fit", edge_documents(F.col("documents"), F.col("open"))).checkpoint()
+        )
+        keys = F.transform(F.filter("documents", lambda x: is_taken(F.col("fit"), x["key"])), lambda x: x["key"])
+        carried = carried.unionAll(found.select("name", "block", keys))
+        left = found.groupBy("name").agg(F.max_by("fit.room", "place").alias("room"), F.max("place").alias("last")).where("room >= 1").checkpoint()
+    return carried.groupBy("name", "in_block").agg(F.flatten(F.collect_list("carried")).alias("carried"))
 
 
 def plan_mix(sized: DataFrame, targets: DataFrame, shards: int) -> DataFrame:
@@ -156,26 +199,30 @@ def plan_mix(sized: DataFrame, targets: DataFrame, shards: int) -> DataFrame:
         .withColumn("part", F.when(F.col("after") <= F.col("rest") + 1e-6, "whole").when(F.col("after") - F.col("words") < F.col("rest"), "edge").otherwise("none"))
         .checkpoint()
     )
-    edge = blocks.where("part = 'edge'").select(F.col("source").alias("name"), F.col("block").alias("edge_block"), (F.col("rest") - F.col("after") + F.col("words")).alias("room"))
+    edge = blocks.where("part = 'edge'").select(F.col("source").alias("name"), F.col("block").alias("edge_block"), "place", (F.col("rest") - F.col("after") + F.col("words")).alias("room"))
     fitting = (
         placed.select("source", "block", "key", "size").join(F.broadcast(edge), in_source & (F.col("block") == F.col("edge_block")))
-        .groupBy("source", "block", "room", "key").agg(F.sum("size").alias("size"))  # repeated rows go together
-        .groupBy("source", "block", "room").agg(F.collect_list(F.struct("key", "size")).alias("documents"))
-        .select(F.col("source").alias("name"), F.col("block").alias("edge_block"), edge_documents(F.col("documents"), F.col("room")).alias("fit"))
+        .groupBy("source", "block", "place", "room", "key").agg(F.sum("size").alias("size"))  # repeated rows go together
+        .groupBy("source", "block", "place", "room").agg(F.collect_list(F.struct("key", "size")).alias("documents"))
+        .select(F.col("source").alias("name"), F.col("block").alias("edge_block"), "place", edge_documents(F.col("documents"), F.col("room")).alias("fit"))
+        .checkpoint()
     )
+    carried = carried_documents(placed, blocks, fitting.select("name", F.col("fit.room").alias("room"), F.col("place").alias("last")))
+    fitting = fitting.drop("place")
     quotas = blocks.groupBy("source").agg((F.first("passes") * F.count("*") + F.count_if(F.col("part") != "none")).alias("quota"), F.count("*").alias("filled"))
     dealt = (
         split_blocks(quotas.select("source", "quota"), shards).withColumn("draw", F.explode(F.sequence("first", F.col("first") + F.col("taken") - 1)))
         .join(quotas.select(F.col("source").alias("name"), "filled"), in_source)
         .select(F.col("name"), F.pmod("draw", "filled").alias("at"), F.floor(F.col("draw") / F.col("filled")).alias("round"), "shard")
     )
-    drawn = blocks.join(dealt, in_source & (F.col("place") == F.col("at"))).groupBy("source", "block").agg(
+    drawn = blocks.join(dealt, in_source & (F.col("place") == F.col("at")), "left").groupBy("source", "block").agg(
         F.sort_array(F.collect_list(F.when((F.col("part") != "edge") | (F.col("round") < F.col("passes")), F.col("shard")))).alias("shards"),
         F.max(F.when((F.col("part") == "edge") & (F.col("round") == F.col("passes")), F.col("shard"))).alias("edge_shard"),
     )
-    found = drawn.join(fitting, in_source & (F.col("block") == F.col("edge_block")), "left")
+    found = drawn.join(fitting, in_source & (F.col("block") == F.col("edge_block")), "left").drop("name")
+    found = found.join(carried, in_source & (F.col("block") == F.col("in_block")), "left").drop("name")
     return found.groupBy("source").agg(
-        F.map_from_entries(F.collect_list(F.struct("block", F.struct("shards", "edge_shard", "fit")))).alias("blocks")
+        F.map_from_entries(F.collect_list(F.struct("block", F.struct("shards", "edge_shard", "fit", "carried")))).alias("blocks")
     ).join(sources, in_source, "right").select("name", "n_blocks", "source_size", "target", "blocks")
 
 
@@ -190,9 +237,11 @@ def mix(documents: DataFrame, sized: DataFrame, shards: int = SHARDS) -> DataFra
         raise ValueError(f"a mix names at most {MOST_SOURCES} sources; group smaller ones first")
     plan = plan_mix(sized, source_targets(cyclic_weights(sizes)), shards).checkpoint()
     block = F.element_at("blocks", F.pmod("key", "n_blocks"))
-    fits = F.coalesce(F.col("block.fit.cut") >= F.col("key"), F.lit(False)) | F.coalesce(F.array_contains("block.fit.extra", F.col("key")), F.lit(False))
+    fits = is_taken(F.col("block.fit"), F.col("key"))
+    carried = F.coalesce(F.array_contains("block.carried", F.col("key")), F.lit(False))
+    any_shard = F.pmod(random_order("carried", "key"), F.lit(shards)).cast("int")
     none = F.array().cast("array<int>")
-    draws = F.concat(F.coalesce("block.shards", none), F.when(fits, F.array("block.edge_shard")).otherwise(none))
+    draws = F.concat(F.coalesce("block.shards", none), F.when(fits, F.array("block.edge_shard")).when(carried, F.array(any_shard)).otherwise(none))
     return (
         documents.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")), "left").withColumn("block", block)
         .withColumn("draws", draws).select("document", "source_size", "target", "draws")

@@ -56,6 +56,20 @@ def test_targets_and_draws(spark):
     assert sorted((r.doc_id, r.draws) for r in again) == sorted((r.doc_id, r.draws) for r in found)
 
 
+def test_a_very_long_document_leaves_no_room_unfilled(spark):
+    rng = random.Random(6)
+    rows = [(i, f"s{i % 12:02}", "w " * rng.randint(1, 40), "en", 1) for i in range(9600)]
+    rows += [(10_000 + i, f"s{i:02}", "w " * 12_000, "en", 1) for i in range(12)]
+    found = _mix(_sized(_corpus(spark, rows)).checkpoint(), 8)
+    assert len(found) == len(rows)
+    for source in {r.source for r in found}:
+        own = [r for r in found if r.source == source]
+        room = own[0].target - sum(r["size"] * len(r.draws) for r in own)
+        assert room > -1e-3
+        left_out = [r["size"] for r in own if len(r.draws) <= own[0].target // own[0].source_size]
+        assert room < min(left_out), source  # no document that was left out would still fit
+
+
 def test_splitting_tree_deals_each_block_once(spark):
     quotas = spark.createDataFrame([("a", 500), ("b", 31), (None, 1), ("c", 0)], "source string, quota long")
     rows = mixing.split_blocks(quotas, 13).collect()
