@@ -43,6 +43,15 @@ def test_statistics_of_a_table(spark, data_root):
         assert tuple(row[c] for c in line_quality.STATISTICS) == plain_statistics(texts[row.doc_id])
 
 
+def test_frequent_lines_leave_the_texts(spark):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
+    rows = [(i, f"Home |  Menu\n\n{own(i)}\r\n  home | menu \n{own(i + 100)}\n", "a") for i in range(20)]
+    rows += [(50, "Home | Menu\n" + own(50), "b"), (51, None, "a"), (52, "\n \n", "a")]
+    found = line_quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    expected = {i: f"\n{own(i)}\r\n{own(i + 100)}\n" for i in range(20)} | {i: text for i, text, _ in rows[20:]}
+    assert {r.doc_id: r.text for r in found} == expected
+
+
 def test_depleted_documents_are_rejected(spark):
     own = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
     shared = "Site  menu " + own("menu")
