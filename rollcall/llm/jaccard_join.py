@@ -219,6 +219,18 @@ def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the least doc_id of every near-duplicate class."""
-    others = near_duplicates(documents).where("doc_id <> class_id").select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(*documents.columns)
+    """Keep one row of every near-duplicate class: that with the least doc_id, null last.
+
+    Rows are told apart by doc_id and text, so different texts under one doc_id are judged
+    each for itself. Of rows that are equal in both, one stays.
+    """
+    keyed = documents.select(F.xxhash64("doc_id", "text").alias("row"), F.struct("*").alias("document"))
+    classes = near_duplicates(keyed.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "class_id").distinct()
+    rows = keyed.groupBy("row").agg(F.min("document.doc_id").alias("doc_id"), F.count("*").alias("copies")).join(classes, "row").checkpoint()
+    first = rows.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"].alias("first"))
+    marked = rows.join(first, "class_id").where("row <> first or copies > 1").select("row", (F.col("row") == F.col("first")).alias("stays")).checkpoint()
+    kept = keyed.join(marked, "row", "left_anti").select("document.*")
+    repeated = marked.where("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionAll(keyed.join(repeated, "row", "left_semi").groupBy("row").agg(F.first("document").alias("document")).select("document.*"))

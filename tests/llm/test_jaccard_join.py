@@ -52,6 +52,15 @@ def test_one_document_of_each_class_stays(spark, documents):
     assert kept.columns == documents(["x"]).columns
 
 
+def test_one_row_stays_where_ids_repeat_or_are_null(spark):
+    text, other, third = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, text), (1, text), (2, text), (2, other), (None, other), (None, third), (None, third), (None, None), (3, "")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS row", "2 AS class_id").repartition(3)
+    kept = jaccard_join.keep_one_of_each(spark, frame, "")
+    assert kept.columns == frame.columns
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == [(0, third), (1, text), (2, other), (3, "")]
+
+
 def test_odd_rows(spark):
     text = " ".join(map(str, range(50)))
     rows = [(1, text), (1, text), (1, "other"), (None, text + " z"), (None, "alone in here"), (4, None)]
