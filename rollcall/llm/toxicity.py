@@ -1,10 +1,11 @@
 """Toxicity scores from a lexicon, found despite misspellings and weighed by context.
 
 The lexicon starts from a short list of English insults and learns more word beginnings
-from labelled documents. Levenshtein automata of its terms are intersected with the trie
-of all of them; the result is one transition table that all words of a slice walk through
-together, letter by letter, and most fall out after two or three. Misspellings of up to
-one letter are caught in terms of five letters and more, but for the first letter.
+from labelled documents. Some mark a document only if it repeats them, so the number of
+times that a term has to occur is learned as well. Levenshtein automata of the terms are
+intersected with the trie of all of them; the result is one transition table that all words
+of a slice walk through together, letter by letter, until they fall out. Misspellings of up
+to one letter are caught in terms of five letters and more.
 
 What a match counts depends on how clearly the term marks toxic documents and on a window
 around it: inside quotation marks or after a word of reporting it counts for less. The sum
@@ -39,6 +40,10 @@ SHORTEST_FUZZY = 5
 QUOTED_FACTOR = 0.25
 #: Matches that mark toxic documents less clearly than this don't count.
 WEAK = 1.0
+#: A term may need to occur up to so many times in a text before it counts.
+REPEATS = 3
+#: Repetition means at least one occurrence in so many characters; what is rarer counts as one occurrence.
+REPEATED_WITHIN = 2_500
 #: Insults to start from.
 INSULTS = (
     "clown", "cretin", "disgusting", "dumbass", "filth", "idiot", "imbecile", "loser", "moron", "pathetic",
@@ -63,6 +68,7 @@ class Automaton:
 @dataclass
 class ToxicityModel:
     terms: list[str]
+    needed: np.ndarray
     automaton: Automaton
     weights: np.ndarray
     offset: float
@@ -72,7 +78,7 @@ class ToxicityModel:
 def build_automaton(terms: list[str]) -> Automaton:
     """Determinise the trie of all terms with the Levenshtein automaton of each.
 
-    A position is a trie node and the edits so far. Words match from their first letter on;
+    A position is a trie node and the edits so far. Words match from their beginning on;
     what follows a term in the word doesn't matter.
     """
     children: list[dict[str, int]] = [{}]
@@ -87,12 +93,13 @@ def build_automaton(terms: list[str]) -> Automaton:
                 budget.append(0)
             node = children[node][letter]
             budget[node] = max(budget[node], edits)
+        budget[0] = max(budget[0], edits)
         ends[node] = number
     letters = sorted(set("".join(terms)))
 
     def closed(positions: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
         """Add the positions that leaving out a letter reaches."""
-        skipped = {(child, edits + 1) for node, edits in positions if node for child in children[node].values() if edits < budget[child]}
+        skipped = {(child, edits + 1) for node, edits in positions for child in children[node].values() if edits < budget[child]}
         return frozenset(positions | skipped)
 
     def after(positions: frozenset[tuple[int, int]], letter: str) -> frozenset[tuple[int, int]]:
@@ -100,17 +107,17 @@ def build_automaton(terms: list[str]) -> Automaton:
         for node, edits in positions:
             if letter in children[node]:
                 reached.add((children[node][letter], edits))
-            if node and edits < budget[node]:
+            if edits < budget[node]:
                 reached.add((node, edits + 1))
-            if node:
-                reached |= {(child, edits + 1) for child in children[node].values() if edits < budget[child]}
+            reached |= {(child, edits + 1) for child in children[node].values() if edits < budget[child]}
         return closed(reached)
 
     def accepted(positions: frozenset[tuple[int, int]]) -> int:
         hits = [(edits, ends[node]) for node, edits in positions if ends[node] >= 0 and edits <= int(len(terms[ends[node]]) >= SHORTEST_FUZZY)]
         return 1 + 2 * min(hits)[1] + min(hits)[0] if hits else 0
 
-    states, queue, moves = {frozenset(): 0, frozenset({(0, 0)}): 1}, [frozenset(), frozenset({(0, 0)})], []
+    queue, moves = [frozenset(), closed({(0, 0)})], []
+    states = {positions: number for number, positions in enumerate(queue)}
     for positions in queue:  # grows while it is read
         row = []
         for letter in ("", *letters):
@@ -156,55 +163,77 @@ def is_reported(text: str, at: int) -> bool:
     return bool(_QUOTES.search(before) and _QUOTES.search(after) or REPORTED.search(before))
 
 
-def evidence(automaton: Automaton, in_word: np.ndarray, texts: str, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all matches in lower-cased texts laid end to end: the text, the kind of match and its context factor."""
+def evidence(automaton: Automaton, in_word: np.ndarray, texts: str, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For all matches in lower-cased texts laid end to end: the text, the kind of match and its context factor; and all texts' lengths."""
     characters = np.frombuffer(texts.encode("utf-32-le"), np.uint32)
     at, found = find_terms(automaton, in_word, characters)
     factors = np.array([QUOTED_FACTOR if is_reported(texts, int(i)) else 1.0 for i in at])
-    return np.searchsorted(ends, at, "right"), found - 1, factors
+    return np.searchsorted(ends, at, "right"), found - 1, factors, np.diff(ends, prepend=0) - 1
 
 
-def learned_terms(bags: list[set[str]], toxic: np.ndarray) -> list[str]:
-    """Word beginnings that many toxic documents hold and next to no others.
+def beginnings(text: str) -> Counter[str]:
+    """How often every word beginning of SHORTEST_TERM to 12 letters is repeated."""
+    found: Counter[str] = Counter()
+    for word, n in Counter(_WORD.findall(text)).items():
+        for k in range(SHORTEST_TERM, min(len(word), 12) + 1):
+            found[word[:k]] += n
+    return Counter({stem: n if n * REPEATED_WITHIN >= len(text) else 1 for stem, n in found.items()})
+
+
+def learned_terms(texts: list[str], toxic: np.ndarray) -> dict[str, int]:
+    """Word beginnings that many toxic documents hold so many times, up to REPEATS, and next to no others do.
 
     A term is taken if it marks documents that no better term marks yet, or very many.
     Copies of one toxic document also share their harmless words, which mark nothing new.
     """
-    stems = [{word[:k] for word in words for k in range(SHORTEST_TERM, min(len(word), 12) + 1)} for words in bags]
-    clean, marked = (Counter(s for found, label in zip(stems, toxic, strict=True) if label == side for s in found) for side in (0, 1))
     least, many = max(4, 0.01 * toxic.sum()), max(8, 0.05 * toxic.sum())
-    good = {t for t, n in marked.items() if n >= least and clean[t] <= 0.02 * n}
-    terms, open_bags = [], [found & good for found, label in zip(stems, toxic, strict=True) if label]
-    for stem in sorted((t for t in good if t[:-1] not in good), key=lambda t: (-marked[t], t)):
-        if marked[stem] < many and sum(stem in found for found in open_bags) < least:
-            continue
-        open_bags = [found for found in open_bags if stem not in found]
-        while longer := [t for t in good if t[:-1] == stem and marked[t] >= 0.9 * marked[stem]]:
+    times = lambda counts, known: {(stem, k) for stem, n in counts.items() if stem in known for k in range(1, min(n, REPEATS) + 1)}
+    bags = [beginnings(text) for text, label in zip(texts, toxic, strict=True) if label]
+    spread = Counter(stem for bag in bags for stem in bag)
+    common = {stem for stem, n in spread.items() if n >= least}
+    marked = Counter(mark for bag in bags for mark in times(bag, common))
+    clean = Counter(mark for text, label in zip(texts, toxic, strict=True) if not label for mark in times(beginnings(text), common))
+    good = {(stem, k) for (stem, k), n in marked.items() if n >= least and clean[stem, k] <= (0.02 if k == 1 else 0.1) * n}
+    terms, open_bags = {}, [times(bag, common) & good for bag in bags]
+    for stem, k in sorted(((stem, k) for stem, k in good if (stem[:-1], k) not in good), key=lambda mark: (2 * clean[mark] - marked[mark], mark)):
+        fresh = sum((stem, k) in found for found in open_bags)
+        if fresh < least and (marked[stem, k] < many or k > 1) or any(stem.startswith(t) or t.startswith(stem) for t in terms):
+            continue  # of related terms only the clearest counts
+        open_bags = [found for found in open_bags if (stem, k) not in found]
+        while longer := [t for t, n in good if n == k and t[:-1] == stem and marked[t, k] >= 0.9 * marked[stem, k]]:
             stem = longer[0]  # as long as nearly all of its words go on the same way
-        terms.append(stem)
+        terms[stem] = k
     return terms
 
 
-def total_evidence(text: np.ndarray, weights: np.ndarray, kind: np.ndarray, factor: np.ndarray, count: int) -> np.ndarray:
-    """Sum of weights over the different kinds of match in each text, each at its clearest; at most 8."""
+def kinds_held(text: np.ndarray, kind: np.ndarray, factor: np.ndarray, lengths: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different kinds of match that each text holds as often as needed, each at its clearest."""
     order = np.lexsort((-factor, kind, text))
     text, kind, factor = text[order], kind[order], factor[order]
-    first = (np.diff(text, prepend=-1) != 0) | (np.diff(kind, prepend=-1) != 0)
-    return np.minimum(np.bincount(text[first], weights[kind[first]] * factor[first], count), 8)
+    first = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(kind, prepend=-1) != 0))
+    times = np.diff(first, append=len(text))
+    times[times * REPEATED_WITHIN < lengths[text[first]]] = 1
+    first = first[times >= needed[kind[first] // 2]]
+    return text[first], kind[first], factor[first]
+
+
+def total_evidence(text: np.ndarray, weights: np.ndarray, kind: np.ndarray, factor: np.ndarray, count: int) -> np.ndarray:
+    """Sum of weights over the kinds of match that each text holds; at most 8."""
+    return np.minimum(np.bincount(text, weights[kind] * factor, count), 8)
 
 
 def train(sample: list[tuple[str, int]]) -> ToxicityModel:
     """Learn terms, their weights and the logistic curve from (text, 0 or 1) pairs; copies count once."""
     sample = sorted(dict(sample).items())
     texts, toxic = [text.lower() for text, _ in sample], np.array([label for _, label in sample], int)
-    learned = learned_terms([set(_WORD.findall(text)) for text in texts], toxic)
+    learned = learned_terms(texts, toxic)
     terms = sorted({*learned, *(t for t in INSULTS if not any(t.startswith(x) for x in learned))})
+    needed = np.array([learned.get(term, 1) for term in terms])
     automaton, in_word = build_automaton(terms), word_characters()
     ends = np.cumsum([len(text) + 1 for text in texts])
-    text, kind, factor = evidence(automaton, in_word, "\n".join(texts) + "\n", ends)
-    pairs = np.unique(np.stack([text, kind], 1), axis=0)
-    in_toxic = np.bincount(pairs[:, 1], toxic[pairs[:, 0]], 2 * len(terms))
-    in_clean = np.bincount(pairs[:, 1], 1 - toxic[pairs[:, 0]], 2 * len(terms))
+    text, kind, factor = kinds_held(*evidence(automaton, in_word, "\n".join(texts) + "\n", ends), needed)
+    in_toxic = np.bincount(kind, toxic[text], 2 * len(terms))
+    in_clean = np.bincount(kind, 1 - toxic[text], 2 * len(terms))
     weights = np.clip(np.log((in_toxic + 1) / (toxic.sum() + 2)) - np.log((in_clean + 0.2) / (len(toxic) - toxic.sum() + 2)), 0, 4)
     weights[weights < WEAK] = 0
     sums = total_evidence(text, weights, kind, factor, len(texts))
@@ -216,7 +245,7 @@ def train(sample: list[tuple[str, int]]) -> ToxicityModel:
         curve = np.array([[spread.sum() + 1, (spread * sums).sum()], [(spread * sums).sum(), (spread * sums**2).sum() + 1]])
         step = np.linalg.solve(curve, pull)
         offset, slope = offset + np.clip(step[0], -1, 1), slope + np.clip(step[1], -1, 1)
-    return ToxicityModel(terms, automaton, weights, float(offset), float(max(slope, 0.0)))
+    return ToxicityModel(terms, needed, automaton, weights, float(offset), float(max(slope, 0.0)))
 
 
 def score_texts(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -232,7 +261,7 @@ def score_texts(documents: DataFrame, model: ToxicityModel, text: str = "text")
         for rows, _, _ in text_slices(batches, text, 2 << 20):
             lower = [t.lower() for t in pc.fill_null(rows.column(text), "").to_pylist()]
             ends = np.cumsum([len(t) + 1 for t in lower])
-            owner, kind, factor = evidence(model.automaton, in_word, "\n".join(lower) + "\n", ends)
+            owner, kind, factor = kinds_held(*evidence(model.automaton, in_word, "\n".join(lower) + "\n", ends), model.needed)
             sums = total_evidence(owner, model.weights, kind, factor, len(rows))
             scores = 1 / (1 + np.exp(-(model.offset + model.slope * sums)))
             columns = [pa.array(scores), pa.array((scores >= THRESHOLD).astype(np.int32))]

@@ -26,13 +26,12 @@ def test_automaton_equals_edit_distance():
     rng = random.Random(4)
     terms = ["abba", "abcab", "cabbac", "bcbcbc"]
     automaton, in_word = toxicity.build_automaton(terms), toxicity.word_characters()
-    words = ["".join(rng.choices("abcx", k=rng.randint(1, 9))) for _ in range(3000)]
+    words = ["".join(rng.choices("abcx", k=rng.randint(1, 9))) for _ in range(6000)]
     at, found = toxicity.find_terms(automaton, in_word, np.frombuffer(" ".join(words).encode("utf-32-le"), np.uint32))
     starts = np.cumsum([0, *(len(w) + 1 for w in words[:-1])])
     edits = dict(zip(np.searchsorted(starts, at).tolist(), ((found - 1) % 2).tolist(), strict=True))
     for i, word in enumerate(words):
-        distances = [_distance_of_beginning(t[1:], word[1:]) for t in terms if t[0] == word[0]]
-        allowed = [d for d, t in zip(distances, (t for t in terms if t[0] == word[0]), strict=True) if d <= int(len(t) >= 5)]
+        allowed = [d for d, t in ((_distance_of_beginning(t, word), t) for t in terms) if d <= int(len(t) >= 5)]
         assert edits.get(i) == (min(allowed) if allowed else None), word
 
 
@@ -51,7 +50,7 @@ def model():
 
 def test_scores(documents, model):
     texts = [
-        "you stupid idiot", "you stuppid idoit, you wortless loser", "Zorgulon over those hills", "we walked along", None, "",
+        "you stupid idiot", "you ztupid 1diot, you wortless loser", "Zorgulon over those hills", "we walked along", None, "",
         'they called it "stupid" in the report', "you are stupid", "the house " * 50_000 + "you idiot moron",
     ]
     rows = {r.doc_id: r for r in toxicity.score_texts(documents(texts), model).collect()}
@@ -61,6 +60,19 @@ def test_scores(documents, model):
     assert rows[3].score == rows[4].score == rows[5].score
 
 
+def test_terms_that_have_to_be_repeated():
+    """Made-up labels: toxic texts say `brenk` three times, clean ones once."""
+    rng = random.Random(2)
+    sample = []
+    for i in range(300):
+        words = rng.choices(PLAIN, k=40)
+        for at in rng.sample(range(40), 3 if i % 3 == 0 else 1):
+            words[at] = "brenk" + rng.choice(["", "o", "ish"])
+        sample.append((" ".join(words), int(i % 3 == 0)))
+    model = toxicity.train(sample)
+    assert model.needed[model.terms.index("brenk")] > 1
+
+
 def test_clash_and_empty_table(documents, model):
     clash = documents(["x"]).selectExpr("*", "'a' AS score", "2 AS predicted")
     assert toxicity.score_texts(clash, model).first().predicted == 0
