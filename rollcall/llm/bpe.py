@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
 
@@ -30,6 +31,9 @@ HELD_IDS = 4_000_000
 #: How byte-level vocabularies part a text into words, before any merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space as in WORDS. A lookahead over very long runs of it overflows the expression's stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 
 def tokenizer_text(path: str | None = None) -> str:
     """The tokenizer's file as text; by default byte_bpe_50k.json in TOKENIZER_DIR."""
@@ -67,6 +71,7 @@ class ChunkEncoder:
         tokens = [table[a:b].tobytes() for a, b in pairwise(starts)]
         ranks = {token: i for i, token in enumerate(tokens) if i not in special.values()}
         self.encoding = tiktoken.Encoding("file", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+        self.one_word = tiktoken.Encoding("word", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self.special = set(special)
         self.chunks: dict[bytes, int] = {}
         self.chunk_ids = IdStore()
@@ -80,7 +85,14 @@ class ChunkEncoder:
         return np.union1d(offsets[:-1][offsets[:-1] < len(data)], spaces)
 
     def encode_text(self, text: str) -> list[int]:
-        return self.encoding.encode(text, allowed_special=self.special, disallowed_special=())
+        """The text's ids. Long white space is read as WORDS would: its last character belongs to what follows."""
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            last = run.end() == len(text) or text.startswith(tuple(self.special), run.end())
+            ids += self.encoding.encode(text[at : run.start()], allowed_special=self.special, disallowed_special=())
+            at = run.end() if last else run.end() - 1
+            ids += self.one_word.encode(text[run.start() : at], disallowed_special=())
+        return ids + self.encoding.encode(text[at:], allowed_special=self.special, disallowed_special=())
 
     def repaired(self, data: bytes, bounds: list[int], ends: set[int]) -> list[int]:
         """Drop each cut whose sides, encoded apart, differ from both encoded as one."""

@@ -14,6 +14,7 @@ TEXTS = [
     None, "", " ", "\n \t  ", "a", PASSAGE * 40, "intro " + PASSAGE * 40, "été à l'école   　 x " * 30,
     "<|endoftext|> a <|endoftext|>  b", "!\x1c \x1d! tab\x0b end", "日本語の文章 です。" * 50, "word" * 5000, "👩‍👩‍👧 family", " lead  and trail   ",
     "ending so  white   space   everywhere  " * 20,
+    *(f"{head}{space * 1500}{tail}" for head in ("", "a") for space in (" ", "\n", " \n\t", "\u3000 ") for tail in ("", "b", "\n!", "<|endoftext|>")),
 ]
 
 
@@ -37,3 +38,16 @@ def test_empty_table_and_clashing_column(documents):
     assert bpe.encode_texts(documents(["x"]).where("doc_id < 0"), source).collect() == []
     clash = documents(["x y"]).selectExpr("doc_id", "text", "'old' AS ids")
     assert isinstance(bpe.encode_texts(clash, source).first().ids, list)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+@pytest.mark.parametrize("unit", [" ", "\n", " \n", "a", "!", "1"])
+def test_very_long_runs(unit):
+    import numpy as np
+    from tokenizers import Tokenizer
+
+    source = bpe.tokenizer_text()
+    text = "x" + unit * (2_000_000 // len(unit)) + "y z"
+    data = np.frombuffer(text.encode(), np.uint8)
+    ids, _ = bpe.ChunkEncoder(source).encode(data, np.array([0, len(data)]))
+    assert ids.tolist() == Tokenizer.from_str(source).encode(text, add_special_tokens=False).ids
