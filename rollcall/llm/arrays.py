@@ -11,7 +11,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 BASE = 0x9E3779B97F4A7C15
@@ -26,6 +27,16 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def carried(names: Iterable[str]) -> Column:
+    """The named columns as one struct `row`, in which no name, dotted ones included, gets in the way of others."""
+    return F.struct(F.lit(0).alias(" "), *(F.col(f"`{name}`") for name in names)).alias("row")
+
+
+def unpacked(names: Iterable[str]) -> list[Column]:
+    """The columns that `carried` packed."""
+    return [F.col("row")[name].alias(name) for name in names]
+
+
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a text column and the offsets of its texts (nulls are empty)."""
     binary = pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type)

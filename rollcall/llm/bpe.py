@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollcall.llm.arrays import mix, ragged, read_documents, text_slices
+from rollcall.llm.arrays import carried, mix, ragged, read_documents, text_slices, unpacked
 
 CUT_BITS = 5
 HELD_IDS = 4_000_000
@@ -144,24 +144,25 @@ def token_bytes(tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
 def encode_texts(documents: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Replace the text column by its token ids; an existing column named `ids` is replaced as well."""
     others = [c for c in documents.columns if c not in (text, ids)]
-    source = documents.select(*(F.col(f"`{c}`") for c in others), F.col(f"`{text}`").cast("string").alias(text))
-    schema = T.StructType([*(source.schema[c] for c in others), T.StructField(ids, T.ArrayType(T.IntegerType(), False), False)])
+    source = documents.select(carried(others), F.col(f"`{text}`").cast("string").alias("text"))
+    schema = T.StructType([source.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType(), False), False)])
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(shared.value)
-        for rows, data, offsets in text_slices(batches, text, 2 << 20):
+        for rows, data, offsets in text_slices(batches, "text", 2 << 20):
             flat, ends = encoder.encode(data, offsets)
             column = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in others), column], [*others, ids])
+            yield pa.RecordBatch.from_arrays([rows.column("row"), column], schema.names)
 
-    return source.mapInArrow(encode, schema)
+    return source.mapInArrow(encode, schema).select(*unpacked(others), F.col("ids").alias(ids))
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """Add the text that the ids stand for; bytes that are no UTF-8 become replacement characters."""
     others = [c for c in encoded.columns if c != text]
-    schema = T.StructType([*(encoded.schema[c] for c in others), T.StructField(text, T.StringType(), False)])
+    source = encoded.select(carried(others), F.col(f"`{ids}`").alias("ids"))
+    schema = T.StructType([source.schema["row"], T.StructField("text", T.StringType(), False)])
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +170,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str =
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.slice(at, 500)
-                column = rows.column(ids)
+                column = rows.column("ids")
                 flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
                 counts = np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
                 lengths = starts[flat + 1] - starts[flat]
@@ -180,9 +181,9 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str =
                     texts = whole.cast(pa.large_string()).cast(pa.string())
                 except pa.ArrowInvalid:
                     texts = pa.array([x.decode(errors="replace") for x in whole.to_pylist()], pa.string())
-                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in others), texts], [*others, text])
+                yield pa.RecordBatch.from_arrays([rows.column("row"), texts], schema.names)
 
-    return encoded.mapInArrow(decode, schema)
+    return source.mapInArrow(decode, schema).select(*unpacked(others), F.col("text").alias(text))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollcall.llm.arrays import read_documents, text_slices
+from rollcall.llm.arrays import carried, read_documents, text_slices, unpacked
 
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 SENTINELS = (PREFIX, SUFFIX, MIDDLE)
@@ -102,7 +102,7 @@ def fill_in_middle(
     others = [c for c in documents.columns if c != text and c not in ADDED.fieldNames()]
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(f"`{key}`").cast("string"), F.lit(""))), 256)
     draws = F.array(*(F.conv(F.substring(digest, 1 + 8 * i, 8), 16, 10).cast("long") for i in range(4)))
-    source = documents.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"), F.col(f"`{text}`").cast("string").alias("text"), draws.alias("draws"))
+    source = documents.select(carried(others), F.col(f"`{text}`").cast("string").alias("text"), draws.alias("draws"))
     schema = T.StructType([source.schema["row"], *ADDED])
 
     def make(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,13 +128,13 @@ def fill_in_middle(
                 pa.array(at[:, 0] - characters[offsets[:-1]], mask=plain), pa.array(at[:, 1] - at[:, 0], mask=plain), _text_column(outputs),
             ], schema.names)
 
-    return source.mapInArrow(make, schema).select(*(F.col("row")[c].alias(c) for c in others), *ADDED.fieldNames())
+    return source.mapInArrow(make, schema).select(*unpacked(others), *ADDED.fieldNames())
 
 
 def undo(filled: DataFrame, output: str = "output", form: str = "form", text: str = "text") -> DataFrame:
     """Add the exact texts that the outputs were made from, read from output and form alone."""
     others = [c for c in filled.columns if c != text]
-    source = filled.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"), F.col(f"`{output}`").alias("output"), F.col(f"`{form}`").alias("form"))
+    source = filled.select(carried(others), F.col(f"`{output}`").alias("output"), F.col(f"`{form}`").alias("form"))
     schema = T.StructType([source.schema["row"], T.StructField("text", T.StringType(), False)])
 
     def restored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +143,7 @@ def undo(filled: DataFrame, output: str = "output", form: str = "form", text: st
             texts = [restore(raw[a:b], kind) for a, b, kind in zip(ends, ends[1:], rows.column("form").to_pylist(), strict=False)]
             yield pa.RecordBatch.from_arrays([rows.column("row"), _text_column(texts)], schema.names)
 
-    return source.mapInArrow(restored, schema).select(*(F.col("row")[c].alias(c) for c in others), F.col("text").alias(text))
+    return source.mapInArrow(restored, schema).select(*unpacked(others), F.col("text").alias(text))
 
 
 def document_rearrangements(spark: SparkSession, tables_dir: str) -> DataFrame:

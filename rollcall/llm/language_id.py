@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollcall.llm.arrays import read_documents, text_buffers
+from rollcall.llm.arrays import carried, read_documents, text_buffers
 from rollcall.llm.sampling import held_out, labelled_sample
 
 UNKNOWN = "und"
@@ -141,26 +141,27 @@ def predict(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
 def identify(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add lang_pred, score and accepted to every document, read from its whole text."""
     others = [c for c in documents.columns if c not in ADDED.names]
-    source = documents.select(*(F.col(f"`{c}`") for c in others), F.coalesce(F.col(f"`{text}`").rlike(r"\p{L}"), F.lit(False)).alias("accepted"))
-    schema = T.StructType([*(source.schema[c] for c in others), *ADDED.fields])
+    source = documents.select(carried(c for c in others if c != text), F.col(f"`{text}`").alias("text"), F.coalesce(F.col(f"`{text}`").rlike(r"\p{L}"), F.lit(False)).alias("accepted"))
+    schema = T.StructType([source.schema["row"], source.schema["text"], *ADDED.fields])
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
             cuts = np.flatnonzero(np.diff(sizes >> 20, prepend=-1)).tolist() if len(batch) else []
             for begin, end in zip(cuts, [*cuts[1:], len(batch)], strict=True):
                 rows = batch.slice(begin, end - begin)
                 letters = rows.column("accepted").to_numpy(zero_copy_only=False)
-                best, score = predict(model, rows.column(text))
+                best, score = predict(model, rows.column("text"))
                 score = np.where(letters, score, 0.0)
                 added = [names[np.where(letters, best, -1)], score, letters & (score >= model.least_score)]
                 columns = [pa.array(x, kind) for x, kind in zip(added, (pa.string(), pa.float64(), pa.bool_()), strict=True)]
-                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in others), *columns], [*others, *ADDED.names])
+                yield pa.RecordBatch.from_arrays([rows.column("row"), rows.column("text"), *columns], schema.names)
 
-    return source.mapInArrow(label, schema)
+    found = source.mapInArrow(label, schema)
+    return found.select(*(F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in others), *ADDED.names)
 
 
 def learned_model(documents: DataFrame) -> LanguageModel:
@@ -185,4 +186,5 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_identified(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents whose language can't be told; the others stay as they are."""
-    return identify(documents, learned_model(documents)).where("accepted").select(*documents.columns)
+    found = identify(documents.select(carried(c for c in documents.columns if c != "text"), "text"), learned_model(documents)).where("accepted")
+    return found.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns))

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollcall.llm.arrays import read_documents, text_slices
+from rollcall.llm.arrays import carried, read_documents, text_slices, unpacked
 from rollcall.sources.storage import job_dir
 
 #: Kinds of spans in the order in which spans that start together are listed.
@@ -187,7 +187,7 @@ def revealing_words(found: DataFrame, source: DataFrame) -> DataFrame:
 def personal_spans(documents: DataFrame, text: str = "text") -> DataFrame:
     """Replace each text by `spans` (kind, start, end), ordered by start and kind; positions count characters."""
     others = [c for c in documents.columns if c not in (text, "spans")]
-    source = documents.select(F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in others)).alias("row"), F.col(f"`{text}`").cast("string").alias("text"))
+    source = documents.select(carried(others), F.col(f"`{text}`").cast("string").alias("text"))
     spark = documents.sparkSession
     path = f"{job_dir(spark, 'personal_data')}/{uuid.uuid4().hex}"
     scan(source).write.parquet(path)
@@ -203,7 +203,7 @@ def personal_spans(documents: DataFrame, text: str = "text") -> DataFrame:
             "row", F.array_sort(F.concat("spans", F.coalesce("added", F.array().cast(f"array<{SPAN}>")))).alias("spans")))
     kind = lambda span: F.element_at(F.array(*map(F.lit, KINDS)), span["rank"] + 1)
     named = F.transform("spans", lambda s: F.struct(kind(s).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return spans.select(*(F.col("row")[c].alias(c) for c in others), named.alias("spans"))
+    return spans.select(*unpacked(others), named.alias("spans"))
 
 
 def redacted(text: str, spans: list[dict]) -> str:
@@ -222,8 +222,7 @@ def redacted(text: str, spans: list[dict]) -> str:
 def sanitize(documents: DataFrame, text: str = "text") -> DataFrame:
     """The documents with their texts redacted, and the `spans` that were found in them."""
     columns = [c for c in documents.columns if c != "spans"]
-    kept = F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row")
-    found = personal_spans(documents.select(kept, F.col(f"`{text}`").cast("string").alias("text"))).select("row", F.col("row")[text].cast("string").alias("text"), "spans")
+    found = personal_spans(documents.select(carried(columns), F.col(f"`{text}`").cast("string").alias("text"))).select("row", F.col("row")[text].cast("string").alias("text"), "spans")
     schema = T.StructType([found.schema["row"], T.StructField("text", T.StringType()), found.schema["spans"]])
 
     def redact(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

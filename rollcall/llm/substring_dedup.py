@@ -213,5 +213,7 @@ def kept_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_repeated_passages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without the passages of earlier documents; documents left without a word go."""
-    found = deduplicate(documents).where("n_removed = 0 or n_removed < n_words")
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
+    others = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "text")).alias("document")
+    found = deduplicate(documents.select("doc_id", "text", others)).where("n_removed = 0 or n_removed < n_words")
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return found.select(*(changed.get(c, F.col("document")[c].alias(c)) for c in documents.columns))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollcall.llm.arrays import read_documents, text_slices
+from rollcall.llm.arrays import carried, read_documents, text_slices, unpacked
 from rollcall.llm.sampling import held_out, labelled_sample
 
 SAMPLE_PER_LABEL = 2_000
@@ -252,22 +252,22 @@ def score_texts(documents: DataFrame, model: ToxicityModel, text: str = "text")
     """Add score and predicted (1 from THRESHOLD on) to every document, read from its whole text."""
     added = ["score", "predicted"]
     others = [c for c in documents.columns if c not in added]
-    source = documents.select(*(F.col(f"`{c}`") for c in others))
-    schema = T.StructType([*source.schema.fields, T.StructField("score", T.DoubleType(), False), T.StructField("predicted", T.IntegerType(), False)])
+    source = documents.select(carried(others), F.col(f"`{text}`").alias("text"))
+    schema = T.StructType([source.schema["row"], T.StructField("score", T.DoubleType(), False), T.StructField("predicted", T.IntegerType(), False)])
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, in_word = shared.value, word_characters()
-        for rows, _, _ in text_slices(batches, text, 2 << 20):
-            lower = [t.lower() for t in pc.fill_null(rows.column(text), "").to_pylist()]
+        for rows, _, _ in text_slices(batches, "text", 2 << 20):
+            lower = [t.lower() for t in pc.fill_null(rows.column("text"), "").to_pylist()]
             ends = np.cumsum([len(t) + 1 for t in lower])
             owner, kind, factor = kinds_held(*evidence(model.automaton, in_word, "\n".join(lower) + "\n", ends), model.needed)
             sums = total_evidence(owner, model.weights, kind, factor, len(rows))
             scores = 1 / (1 + np.exp(-(model.offset + model.slope * sums)))
             columns = [pa.array(scores), pa.array((scores >= THRESHOLD).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in others), *columns], [*others, *added])
+            yield pa.RecordBatch.from_arrays([rows.column("row"), *columns], schema.names)
 
-    return source.mapInArrow(score, schema)
+    return source.mapInArrow(score, schema).select(*unpacked(others), *added)
 
 
 def learned_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
