@@ -31,7 +31,7 @@ class WorkWeek(Enum):
 
     def start_of_week(self, day: dt.date) -> dt.date:
         """The week's opening day, on or up to six days before `day`."""
-        return dt.date.fromordinal(day.toordinal() - (day.weekday() - self.opening_day) % 7)
+        return day - dt.timedelta(days=(day.weekday() - self.opening_day) % 7)
 
     def week_start(self, date: Column) -> Column:
         """Column form of `start_of_week`."""

@@ -405,9 +405,10 @@ def class_records_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconciliation_spreadsheet_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the homeroom-attended, class-absent rule as a spreadsheet CSV; returns its data lines."""
-    path = _folder(spark, "reconciliation_spreadsheet_csv", reconcile.HR_ATTENDED_CLASS_ABSENT)
+    path = _folder(spark, "reconciliation_spreadsheet_csv", f"{reconcile.HR_ATTENDED_CLASS_ABSENT}.csv")
     flagged = reconcile.flagged_days(_register_days(spark, tables_dir), reconcile.HR_ATTENDED_CLASS_ABSENT)
-    return bundles.write_spreadsheet_csv(flagged.checkpoint(), reconcile.HR_ATTENDED_CLASS_ABSENT, path)
+    written = bundles.write_spreadsheet_csv(flagged.checkpoint(), reconcile.HR_ATTENDED_CLASS_ABSENT, path)
+    return written.where("line_no > 1").select("line")
 
 
 def class_report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -434,6 +435,19 @@ def reconciliation_report_bundle(spark: SparkSession, tables_dir: str) -> DataFr
     return bundles.reconciliation_report_bundle(read_tables(spark, tables_dir), SCHOOL_YEAR, out)
 
 
+def reconciliation_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both reconciliation rules for the school year as the spreadsheet files that staff open, record by record."""
+    out = _folder(spark, "reconciliation_report_files")
+    return bundles.write_reconciliation_files(read_tables(spark, tables_dir), SCHOOL_YEAR, out)
+
+
+def status_counts_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The printed status-by-grade tables of both registers, record by record."""
+    margins = {"class_status_counts": class_status_counts, "homeroom_status_counts": homeroom_status_counts}
+    reports = {name: bundles.wide_status_counts(count(spark, tables_dir).checkpoint()) for name, count in margins.items()}
+    return bundles.write_report_files(reports, _folder(spark, "status_counts_files"))
+
+
 # Streaming jobs --------------------------------------------------------------------
 
 def _stream_folder(spark: SparkSession, job: str, tables_dir: str) -> str:

@@ -8,8 +8,10 @@ import glob
 import io
 import os
 
+from rollcall.plans import jobs
 from rollcall.plans.bundles import spreadsheet_lines, write_class_records_csv, write_spreadsheet_csv
 from rollcall.operators import reconcile
+from rollcall.sources.exports import write_file
 
 
 def _document(path: str) -> str:
@@ -51,11 +53,14 @@ def test_spreadsheet_csv_quotes_text_and_keeps_zeros(spark, scratch_dir):
         "grade_no int, hr_summary string, total_classes long, class_count long, "
         "classes array<struct<class_name:string,label:string>>",
     )
-    path = os.path.join(scratch_dir, "sheet")
+    path = os.path.join(scratch_dir, "sheet.csv")
+    write_spreadsheet_csv(flagged.where("false"), reconcile.HR_ATTENDED_CLASS_ABSENT, path)
     written = write_spreadsheet_csv(flagged, reconcile.HR_ATTENDED_CLASS_ABSENT, path)
     _, header = spreadsheet_lines(flagged, reconcile.HR_ATTENDED_CLASS_ABSENT)
-    lines = _document(path).splitlines()
-    assert sorted(r.line for r in written.collect()) == sorted(lines[1:])
+    with open(path, encoding="utf-8") as file:
+        lines = file.read().splitlines()
+    assert [r.line for r in written.orderBy("line_no").collect()] == lines
+    assert [f for f in os.listdir(scratch_dir) if not f.startswith(".")] == ["sheet.csv"]
     assert lines[0] == header
     assert header.endswith('"Count of Classes Absent","Class1","StatusNote1","Class2","StatusNote2"')
     assert lines[1] == ('"2026-01-05","=""007""","Ada","Class of 2030","Dr. Ito","Grade 9",9,"Present",3,2,'
@@ -65,3 +70,33 @@ def test_spreadsheet_csv_quotes_text_and_keeps_zeros(spark, scratch_dir):
     assert parsed[1][1] == '="007"'
     _, width = spreadsheet_lines(flagged, reconcile.HR_ATTENDED_CLASS_ABSENT, slots=3)
     assert width.endswith('"Class3","StatusNote3"')
+
+
+def test_one_file_of_many_parts(spark, scratch_dir):
+    rows = spark.range(0, 5000, 1, 7).selectExpr("id", "concat('line ', 5000 - id, if(id % 9 = 0, '\n more', '')) AS line")
+    path = os.path.join(scratch_dir, "many.csv")
+    written = write_file(rows, "head", path, ["id"])
+    expected = ["head", *(r.line for r in rows.orderBy("id").collect())]
+    assert [(r.line_no, r.line) for r in written.orderBy("line_no").collect()] == list(enumerate(expected, 1))
+    with open(path, encoding="utf-8") as file:
+        assert file.read() == "\n".join(expected) + "\n"
+
+
+def test_reconciliation_and_status_count_files(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    records = jobs.reconciliation_report_files(spark, tables).orderBy("report", "line_no").collect()
+    for report in {r.report for r in records}:
+        lines = [r.line for r in records if r.report == report]
+        parsed = list(csv.reader(io.StringIO("\n".join(lines))))
+        assert parsed[0][:2] == ["Date", "Student Id"]
+        keys = [(row[1], row[0]) for row in parsed[1:]]
+        assert keys and keys == sorted(keys)
+    counts = jobs.status_counts_files(spark, tables).collect()
+    for report in ("class_status_counts", "homeroom_status_counts"):
+        lines = [r.line for r in sorted((r for r in counts if r.report == report), key=lambda r: r.line_no)]
+        table = list(csv.reader(io.StringIO("\n".join(lines))))
+        grades = [int(g.split()[1]) for g in table[0][1:-1]]
+        assert table[0][0] == "Status" and table[0][-1] == "Total" and grades == sorted(grades)
+        assert [row[0] for row in table[1:]] == [*sorted(row[0] for row in table[1:-1]), "Total"]
+        cells = {(r.status, r.grade): r.marks for r in getattr(jobs, report)(spark, tables).collect()}
+        assert cells == {(row[0], grade): int(cell) for row in table[1:] for grade, cell in zip(table[0][1:], row[1:], strict=True)}
