@@ -18,6 +18,10 @@ from rollcall.operators.tallies import STUDENT_GROUP
 from rollcall.sources.tables import AttendanceTables
 
 
+#: Sketches of 2 ** 14 cells miss the true number by 0.8 % on average.
+SKETCH_BITS = 14
+
+
 def _absent(absent_status: str):
     return F.col("status") == F.lit(absent_status)
 
@@ -142,6 +146,22 @@ def approx_daily_absent_students(class_records: DataFrame, absent_status: str =
     )
 
 
+def daily_absence_sketches(class_records: DataFrame, absent_status: str = "Absent") -> DataFrame:
+    """Per date, a HyperLogLog sketch of the students absent from a lesson; its size doesn't depend on their number."""
+    return class_records.where(_absent(absent_status)).groupBy("date").agg(F.hll_sketch_agg("student_key", SKETCH_BITS).alias("sketch"))
+
+
+def absent_students_by_span(sketches: DataFrame, window: AttendanceWindow) -> DataFrame:
+    """About how many different students missed a lesson in each week, month and the window, from daily sketches."""
+    span = lambda name, start: F.struct(F.lit(name).alias("span"), start.alias("span_start"))
+    spans = F.array(
+        span("week", window.work_week.week_start(F.col("date"))), span("month", F.trunc("date", "month")), span("window", F.lit(window.start))
+    )
+    return sketches.select("sketch", F.explode(spans).alias("s")).groupBy("s.span", "s.span_start").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("absent_students")
+    )
+
+
 def approx_absence_quantiles(class_records: DataFrame, absent_status: str = "Absent", accuracy: int = 10000) -> DataFrame:
     """Per grade, approximate median, 90th and 99th percentile of students' lesson absences."""
     per_student = class_records.where(F.col("grade").isNotNull()).groupBy("student_key", "grade").agg(

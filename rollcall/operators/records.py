@@ -58,6 +58,11 @@ def _student_columns(student: DataFrame) -> DataFrame:
     )
 
 
+def with_students(rows: DataFrame, student: DataFrame) -> DataFrame:
+    """Add the students' id, name and grade to rows that have their key."""
+    return rows.join(_student_columns(student).drop("year_group_id", "homeroom_advisor_id"), "student_key")
+
+
 def live_enrolments(membership: DataFrame) -> DataFrame:
     """(class_key, student_key) pairs with at least one membership row not deleted."""
     return membership.where(F.col("deleted_at").isNull()).select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.calendar import AttendanceWindow
@@ -43,6 +43,22 @@ def refresh_roster(student: DataFrame, student_import: DataFrame) -> DataFrame:
     return kept.unionByName(winners)
 
 
+def roster_history(student: DataFrame, student_import: DataFrame) -> DataFrame:
+    """Which details of a student held from when to when: one row per period.
+
+    The current table comes first, without a beginning; every imported version follows at its
+    time of import. A version that repeats the details before it opens no new period.
+    """
+    versions = student.select(*STUDENT_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("valid_from")).unionAll(
+        student_import.select(*STUDENT_COLUMNS, "imported_at")
+    ).distinct()
+    in_order = Window.partitionBy("id").orderBy(F.col("valid_from").asc_nulls_first())
+    details = F.struct(*ROSTER_COMPARED)
+    changed = (F.col("place") == 1) | ~details.eqNullSafe(F.col("before"))
+    periods = versions.withColumns({"before": F.lag(details).over(in_order), "place": F.row_number().over(in_order)}).where(changed)
+    return periods.select(*STUDENT_COLUMNS, "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))
+
+
 def roster_changes(student: DataFrame, student_import: DataFrame) -> DataFrame:
     """Which ids a roster batch adds or alters, and which columns change (NULL equals NULL)."""
     winners = latest_versions(student_import, ["id"]).select(*STUDENT_COLUMNS)
@@ -64,7 +80,8 @@ def _on_school_days(window: AttendanceWindow) -> Column:
     return F.coalesce(window.school_day(F.col("date")), F.lit(False))
 
 
-def _batch_winners(batch: DataFrame, keys: Sequence[str], window: AttendanceWindow, columns: Sequence[str]) -> DataFrame:
+def newest_marks(batch: DataFrame, keys: Sequence[str], window: AttendanceWindow, columns: Sequence[str]) -> DataFrame:
+    """The newest version of each of a batch's marks on the window's school days."""
     return latest_versions(batch.where(_on_school_days(window)), keys).select(*columns)
 
 
@@ -79,7 +96,7 @@ def refresh_marks(
     """
     columns = current.columns
     kept = current.where(~_on_school_days(window)).dropDuplicates()
-    return kept.unionByName(_batch_winners(batch, keys, window, columns))
+    return kept.unionByName(newest_marks(batch, keys, window, columns))
 
 
 def refresh_class_marks(current: DataFrame, batch: DataFrame, window: AttendanceWindow) -> DataFrame:
@@ -102,7 +119,7 @@ def mark_corrections(
     old = current.where(_on_school_days(window)).dropDuplicates().select(
         *keys, F.col("status").alias("old_status"), F.col("note").alias("old_note"), F.lit(True).alias("_old")
     )
-    new = _batch_winners(batch, keys, window, [*keys, "status", "note"]).select(
+    new = newest_marks(batch, keys, window, [*keys, "status", "note"]).select(
         *keys, F.col("status").alias("new_status"), F.col("note").alias("new_note"), F.lit(True).alias("_new")
     )
     both = old.join(new, keys, "full")

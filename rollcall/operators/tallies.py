@@ -36,18 +36,21 @@ def status_totals(
     absent_status: str = "Absent",
     manual_statuses: Sequence[str] = (),
     required: Sequence[str] | None = None,
+    marks: str | None = None,
 ) -> DataFrame:
     """Per group, the number of records with each status, zeros included.
 
     The status set is every status in the records plus `absent_status` and
     `manual_statuses`, compared exactly (case and white space matter). Records
     with a NULL in one of the `required` keys (all keys by default) are left out.
+    With `marks`, each row stands for as many records as that column says.
     Returns `*keys, status, marks`.
     """
     keys = list(keys)
     required = keys if required is None else list(required)
     base = records.dropna(subset=required) if required else records
-    counts = base.groupBy(*keys, "status").agg(F.count(F.lit(1)).alias("marks"))
+    number = F.sum(marks) if marks else F.count(F.lit(1))
+    counts = base.groupBy(*keys, "status").agg(number.alias("marks"))
     statuses = _status_set(counts, [absent_status, *manual_statuses])
     per_group = counts.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("status", "marks"))).alias("by_status")

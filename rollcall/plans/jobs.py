@@ -9,6 +9,7 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
@@ -16,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.calendar import SCHOOL_YEAR, AttendanceWindow, report_window
-from rollcall.operators import grids, insights, integrity, reconcile, records, refresh, tallies
+from rollcall.operators import grids, insights, integrity, reconcile, records, refresh, risk, tallies
 from rollcall.operators.tallies import STUDENT_GROUP
 from rollcall.plans import bundles
-from rollcall.sources import marks
+from rollcall.sources import marks, totals
 from rollcall.sources.storage import job_dir
 from rollcall.sources.tables import (
     CLASS_ATTENDANCE_SCHEMA,
@@ -44,6 +45,8 @@ DAILY = report_window("daily", "2026-05-15", "mon-fri")
 REPORTED_WEEK = report_window("weekly", "2026-05-15", "mon-fri")
 # The fortnight the register re-imports cover.
 IMPORT_WINDOW = AttendanceWindow.of("2026-05-04", "2026-05-15", "mon-fri")
+# The last day whose records the early warning may know.
+WARNING_DAY = dt.date(2026, 1, 30)
 
 
 def _class_records(spark: SparkSession, tables_dir: str, window: AttendanceWindow = SCHOOL_YEAR) -> DataFrame:
@@ -325,15 +328,16 @@ def homeroom_mark_corrections(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Jobs that write tables ----------------------------------------------------------
 
-def _folder(spark: SparkSession, job: str, *parts: str) -> str:
-    return os.path.join(job_dir(spark, job), *parts)
+def _folder(spark: SparkSession, tables_dir: str, job: str, *parts: str) -> str:
+    """A job's folder, one per input: a job over other tables doesn't touch it, and a stream over the same ones resumes."""
+    return os.path.join(job_dir(spark, job), hashlib.sha1(tables_dir.encode()).hexdigest()[:16], *parts)
 
 
 def class_mark_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw lesson register into a clean date-partitioned mark table."""
     return marks.load_marks(
         spark, table_path(tables_dir, "class_attendance"), CLASS_ATTENDANCE_SCHEMA, CLASS_MARK_KEY,
-        _folder(spark, "class_mark_load", "class_marks"), _folder(spark, "class_mark_load", "quarantine"),
+        _folder(spark, tables_dir, "class_mark_load", "class_marks"), _folder(spark, tables_dir, "class_mark_load", "quarantine"),
     )
 
 
@@ -341,13 +345,13 @@ def homeroom_mark_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw homeroom register into a clean date-partitioned mark table."""
     return marks.load_marks(
         spark, table_path(tables_dir, "homeroom_attendance"), HOMEROOM_ATTENDANCE_SCHEMA, HOMEROOM_MARK_KEY,
-        _folder(spark, "homeroom_mark_load", "homeroom_marks"), _folder(spark, "homeroom_mark_load", "quarantine"),
+        _folder(spark, tables_dir, "homeroom_mark_load", "homeroom_marks"), _folder(spark, tables_dir, "homeroom_mark_load", "quarantine"),
     )
 
 
 def student_roster_refresh(spark: SparkSession, tables_dir: str, job: str = "student_roster_refresh") -> DataFrame:
     """Upsert the roster batch into the student table and write the refreshed table."""
-    path = _folder(spark, job, "student")
+    path = _folder(spark, tables_dir, job, "student")
     refreshed = refresh.refresh_roster(
         read_table(spark, tables_dir, "student"), read_table(spark, tables_dir, "student_import")
     )
@@ -359,7 +363,7 @@ def _mark_refresh(
     spark: SparkSession, tables_dir: str, register: str, batch: str, job: str, window: AttendanceWindow = IMPORT_WINDOW
 ) -> DataFrame:
     keys = CLASS_MARK_KEY if register == "class_attendance" else HOMEROOM_MARK_KEY
-    path = _folder(spark, job, register)
+    path = _folder(spark, tables_dir, job, register)
     # The mark table to refresh starts as a copy of the given register.
     marks.write_mark_table(read_table(spark, tables_dir, register), path)
     return marks.refresh_mark_table(
@@ -391,21 +395,82 @@ def daily_reconciliation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = reconcile.register_days(records.class_records(tables, DAILY), records.homeroom_records(tables, DAILY)).checkpoint()
     reports = []
     for rule in (reconcile.HR_ABSENT_CLASS_ATTENDED, reconcile.HR_ATTENDED_CLASS_ABSENT):
-        flagged, path = reconcile.flagged_days(days, rule), _folder(spark, job, rule)
+        flagged, path = reconcile.flagged_days(days, rule), _folder(spark, tables_dir, job, rule)
         flagged.write.mode("overwrite").parquet(path)
         reports.append(spark.read.schema(flagged.schema).parquet(path).select(F.lit(rule).alias("rule"), "*"))
     return reports[0].unionAll(reports[1])
 
 
+def weekly_attendance_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The week's run: import roster and register corrections, then write the lesson and homeroom reports.
+
+    Returns the per-student status totals of both registers.
+    """
+    job = "weekly_attendance_run"
+    tables = read_tables(spark, tables_dir).with_marks(
+        student=student_roster_refresh(spark, tables_dir, job),
+        class_attendance=_mark_refresh(spark, tables_dir, "class_attendance", "class_mark_import", job, REPORTED_WEEK),
+        homeroom_attendance=_mark_refresh(spark, tables_dir, "homeroom_attendance", "homeroom_mark_import", job, REPORTED_WEEK),
+    )
+    bundles.class_report_bundle(tables, REPORTED_WEEK, _folder(spark, tables_dir, job, "class_reports"))
+    bundles.homeroom_report_bundle(tables, REPORTED_WEEK, _folder(spark, tables_dir, job, "homeroom_reports"))
+    registers = {
+        "class": records.class_records(tables, REPORTED_WEEK, notes=False),
+        "homeroom": records.homeroom_records(tables, REPORTED_WEEK, notes=False),
+    }
+    lessons, homerooms = (tallies.status_totals(recs, STUDENT_GROUP).select(F.lit(name).alias("register"), "*") for name, recs in registers.items())
+    return lessons.unionAll(homerooms)
+
+
+def student_roster_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write which details of each student held from when to when."""
+    path = _folder(spark, tables_dir, "student_roster_history", "student_history")
+    history = refresh.roster_history(read_table(spark, tables_dir, "student"), read_table(spark, tables_dir, "student_import"))
+    history.write.mode("overwrite").parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def _kept_totals(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """Store the totals of the register as given, then take in the import; returns the table's path."""
+    tables, path = read_tables(spark, tables_dir), _folder(spark, tables_dir, job, "class_totals")
+    totals.store_totals(tables, path)
+    totals.import_totals(tables, read_table(spark, tables_dir, "class_mark_import"), path, IMPORT_WINDOW)
+    return path
+
+
+def class_totals_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lesson totals per date, student and status, stored once and kept in step with the import."""
+    return totals.read_totals(spark, _kept_totals(spark, tables_dir, "class_totals_upkeep"))
+
+
+def weekly_totals_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The week's lesson totals per student after the import, added up from stored daily totals."""
+    stored = totals.read_totals(spark, _kept_totals(spark, tables_dir, "weekly_totals_from_store"))
+    week = stored.where(REPORTED_WEEK.contains(F.col("date")))
+    return tallies.status_totals(records.with_students(week, read_table(spark, tables_dir, "student")), STUDENT_GROUP, marks="marks")
+
+
+def absent_students_by_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different absent students per week, month and the whole year, from one stored sketch a day."""
+    path = _folder(spark, tables_dir, "absent_students_by_span", "daily_sketches")
+    insights.daily_absence_sketches(_class_statuses(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return insights.absent_students_by_span(spark.read.schema("date date, sketch binary").parquet(path), SCHOOL_YEAR)
+
+
+def absence_early_warning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's risk of missing a tenth or more of the lessons after January."""
+    return risk.absence_risk(_class_statuses(spark, tables_dir), SCHOOL_YEAR.start, WARNING_DAY)
+
+
 def class_records_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the school year's class records as a plain CSV; returns its data lines."""
-    path = _folder(spark, "class_records_csv_export", "class_records_csv")
+    path = _folder(spark, tables_dir, "class_records_csv_export", "class_records_csv")
     return bundles.write_class_records_csv(_class_records(spark, tables_dir), path)
 
 
 def reconciliation_spreadsheet_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the homeroom-attended, class-absent rule as a spreadsheet CSV; returns its data lines."""
-    path = _folder(spark, "reconciliation_spreadsheet_csv", f"{reconcile.HR_ATTENDED_CLASS_ABSENT}.csv")
+    path = _folder(spark, tables_dir, "reconciliation_spreadsheet_csv", f"{reconcile.HR_ATTENDED_CLASS_ABSENT}.csv")
     flagged = reconcile.flagged_days(_register_days(spark, tables_dir), reconcile.HR_ATTENDED_CLASS_ABSENT)
     written = bundles.write_spreadsheet_csv(flagged.checkpoint(), reconcile.HR_ATTENDED_CLASS_ABSENT, path)
     return written.where("line_no > 1").select("line")
@@ -413,31 +478,31 @@ def reconciliation_spreadsheet_csv(spark: SparkSession, tables_dir: str) -> Data
 
 def class_report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The school year's lesson report, five named tables; returns the manifest."""
-    out = _folder(spark, "class_report_bundle")
+    out = _folder(spark, tables_dir, "class_report_bundle")
     return bundles.class_report_bundle(read_tables(spark, tables_dir), SCHOOL_YEAR, out)
 
 
 def class_report_bundle_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The school year's lesson report as its five CSV files, record by record."""
-    out = _folder(spark, "class_report_bundle_files")
+    out = _folder(spark, tables_dir, "class_report_bundle_files")
     return bundles.class_report_files(read_tables(spark, tables_dir), SCHOOL_YEAR, out)
 
 
 def homeroom_report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The school year's homeroom report, four named tables; returns the manifest."""
-    out = _folder(spark, "homeroom_report_bundle")
+    out = _folder(spark, tables_dir, "homeroom_report_bundle")
     return bundles.homeroom_report_bundle(read_tables(spark, tables_dir), SCHOOL_YEAR, out)
 
 
 def reconciliation_report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both reconciliation rules for the school year as spreadsheet CSVs; returns the manifest."""
-    out = _folder(spark, "reconciliation_report_bundle")
+    out = _folder(spark, tables_dir, "reconciliation_report_bundle")
     return bundles.reconciliation_report_bundle(read_tables(spark, tables_dir), SCHOOL_YEAR, out)
 
 
 def reconciliation_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both reconciliation rules for the school year as the spreadsheet files that staff open, record by record."""
-    out = _folder(spark, "reconciliation_report_files")
+    out = _folder(spark, tables_dir, "reconciliation_report_files")
     return bundles.write_reconciliation_files(read_tables(spark, tables_dir), SCHOOL_YEAR, out)
 
 
@@ -445,17 +510,11 @@ def status_counts_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The printed status-by-grade tables of both registers, record by record."""
     margins = {"class_status_counts": class_status_counts, "homeroom_status_counts": homeroom_status_counts}
     reports = {name: bundles.wide_status_counts(count(spark, tables_dir).checkpoint()) for name, count in margins.items()}
-    return bundles.write_report_files(reports, _folder(spark, "status_counts_files"))
+    return bundles.write_report_files(reports, _folder(spark, tables_dir, "status_counts_files"))
 
 
 # Streaming jobs --------------------------------------------------------------------
 
-def _stream_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Progress and result folder of a streaming job, one per input folder, so that
-    re-running on the same input resumes where the last run stopped."""
-    return _folder(spark, job, hashlib.sha1(tables_dir.encode()).hexdigest()[:16])
-
-
 def _register_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     # The braces make the path a pattern, which a stream needs to read a single file as well as a folder of parts.
     return streams.read_stream(spark, os.path.join(tables_dir, f"{{{name}.parquet}}"), SCHEMAS[name])
@@ -470,21 +529,21 @@ def _streamed_tables(spark: SparkSession, tables_dir: str):
 
 def class_mark_import_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the streamed lesson-mark import into a current mark table (newest version wins)."""
-    folder = _stream_folder(spark, "class_mark_import_stream_upsert", tables_dir)
+    folder = _folder(spark, tables_dir, "class_mark_import_stream_upsert")
     arrivals = _register_stream(spark, tables_dir, "class_mark_import")
     return streams.upsert_mark_stream(arrivals, os.path.join(folder, "marks"), os.path.join(folder, "progress"))
 
 
 def class_status_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts of lesson marks per date and status over the streamed register."""
-    folder = _stream_folder(spark, "class_status_stream_counts", tables_dir)
+    folder = _folder(spark, tables_dir, "class_status_stream_counts")
     register = _register_stream(spark, tables_dir, "class_attendance")
     return streams.stream_status_counts(register, os.path.join(folder, "counts"), os.path.join(folder, "progress"))
 
 
 def daily_register_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per student-day register counts maintained from both streamed registers."""
-    folder = _stream_folder(spark, "daily_register_counts_stream", tables_dir)
+    folder = _folder(spark, tables_dir, "daily_register_counts_stream")
     return streams.stream_daily_register_counts(
         _streamed_tables(spark, tables_dir), os.path.join(folder, "counts"), os.path.join(folder, "progress")
     )
@@ -492,7 +551,7 @@ def daily_register_counts_stream(spark: SparkSession, tables_dir: str) -> DataFr
 
 def register_disagreement_stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for student-days whose registers disagree, maintained from both streamed registers."""
-    folder = _stream_folder(spark, "register_disagreement_stream_alerts", tables_dir)
+    folder = _folder(spark, tables_dir, "register_disagreement_stream_alerts")
     return streams.stream_disagreement_alerts(
         _streamed_tables(spark, tables_dir), os.path.join(folder, "alerts"), os.path.join(folder, "progress")
     )

@@ -6,8 +6,8 @@ named by the batch number. Nothing that an earlier batch wrote is touched: a bat
 that is replayed after a stop, even one that was half written, replaces its own
 folder and nothing else, and a few late rows cost one small folder.
 
-Readers take the newest version of each key over all folders. `compact` writes those
-to a new table when the folders have become many. Streaming de-duplication keeps the
+Readers take the newest version of each key over all folders. When the folders have become
+many, `merge_batches` writes those to a new table with which the stream goes on. Streaming de-duplication keeps the
 keys it has seen in the state store; at scale, use the RocksDB state store provider.
 """
 
@@ -24,9 +24,11 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StringType, Struc
 from rollcall.functions.calendar import SCHOOL_YEAR, AttendanceWindow
 from rollcall.operators import reconcile, records
 from rollcall.operators.refresh import latest_versions
+from rollcall.sources.storage import finished_folders
 from rollcall.sources.tables import CLASS_MARK_KEY, AttendanceTables, schema_of
 
 BATCH = "batch_id"
+MERGED = "merged-"
 
 
 def read_stream(
@@ -76,7 +78,28 @@ def compact(spark: SparkSession, path: str, new_path: str, schema: StructType, k
     last = rows.agg(F.max(BATCH)).first()[0]
     if last is not None:
         newest = latest_versions(rows, keys, version).select(*schema.fieldNames())
-        newest.write.mode("overwrite").parquet(os.path.join(new_path, f"{BATCH}={last}"))
+        newest.withColumn(BATCH, F.lit(last)).write.mode("overwrite").partitionBy(BATCH).parquet(new_path)
+
+
+def current_table(spark: SparkSession, folder: str) -> str:
+    """The table in `folder` that the last finished merge wrote, or the one to start with."""
+    merged = finished_folders(spark, folder, MERGED)
+    return os.path.join(folder, merged[-1] if merged else f"{MERGED}{0:06}")
+
+
+def merge_batches(spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str] = tuple(CLASS_MARK_KEY), version: str = "imported_at") -> str:
+    """Merge the current table's batch folders into the next table; returns the table to go on with.
+
+    The next table counts only once it is written to the end. After a stop in between, the
+    stream goes on with the old one, and the next merge starts over. The stream's progress
+    isn't touched, so earlier arrivals are not read again. A table of one batch stays.
+    """
+    path = current_table(spark, folder)
+    if read_versions(spark, path, schema).select(BATCH).distinct().count() < 2:
+        return path
+    number = int(os.path.basename(path).removeprefix(MERGED)) + 1
+    compact(spark, path, os.path.join(folder, f"{MERGED}{number:06}"), schema, keys, version)
+    return current_table(spark, folder)
 
 
 def _run(stream: DataFrame, merge: Callable[[DataFrame, int], None], progress: str, mode: str) -> None:
