@@ -20,10 +20,16 @@ together.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.calendar import AttendanceWindow
 from rollcall.functions.labels import status_label
+from rollcall.operators import records
+from rollcall.sources.storage import job_dir
+from rollcall.sources.tables import AttendanceTables
 
 HR_ABSENT_CLASS_ATTENDED = "homeroom_absent_class_attended"
 HR_ATTENDED_CLASS_ABSENT = "homeroom_attended_class_absent"
@@ -36,13 +42,18 @@ RULE_COLUMNS = [
 ]
 
 
-def _homeroom_detail() -> Column:
+def _homeroom_detail(note: Column) -> Column:
     return F.struct(
         "student_name", "year_group", "advisor", "grade", "grade_no",
-        status_label(F.col("status"), F.col("note")).alias("hr_summary"),
+        status_label(F.col("status"), note).alias("hr_summary"),
     )
 
 
+def _note(marks: DataFrame) -> Column:
+    """The note of records that were built with it; counts do without."""
+    return F.col("note") if "note" in marks.columns else F.lit(None).cast("string")
+
+
 def register_days(class_records: DataFrame, homeroom_records: DataFrame, absent_status: str = "Absent") -> DataFrame:
     """One row per (student_id, date) present in either register.
 
@@ -56,7 +67,7 @@ def register_days(class_records: DataFrame, homeroom_records: DataFrame, absent_
         "student_id", "date",
         F.lit(True).alias("is_class"),
         absent.alias("is_absent"),
-        F.struct("period", "class_name", status_label(F.col("status"), F.col("note")).alias("label")).alias("lesson"),
+        F.struct("period", "class_name", status_label(F.col("status"), _note(class_records)).alias("label")).alias("lesson"),
         F.lit(None).alias("homeroom"),
     )
     homerooms = homeroom_records.select(
@@ -64,7 +75,7 @@ def register_days(class_records: DataFrame, homeroom_records: DataFrame, absent_
         F.lit(False).alias("is_class"),
         absent.alias("is_absent"),
         F.lit(None).alias("lesson"),
-        _homeroom_detail().alias("homeroom"),
+        _homeroom_detail(_note(homeroom_records)).alias("homeroom"),
     )
     marks = lessons.unionByName(homerooms)
     cls, hr = F.col("is_class"), ~F.col("is_class")
@@ -100,6 +111,28 @@ def rule_condition(rule: str) -> Column:
     raise ValueError(f"unknown rule {rule!r}")
 
 
+def disagreeing_days(tables: AttendanceTables, window: AttendanceWindow, absent_status: str = "Absent") -> DataFrame:
+    """`register_days` for the student-days that one of the rules flags.
+
+    The rules need only counts, so the first pass over the registers leaves notes and class
+    names alone. The second reads them for the flagged days. Those are written to a table of
+    their own, so Spark knows its size: it sends a small one to the scans of the registers and
+    shuffles a large one.
+    """
+    counted = register_days(records.class_records(tables, window, notes=False), records.homeroom_records(tables, window, notes=False), absent_status)
+    either = rule_condition(HR_ABSENT_CLASS_ATTENDED) | rule_condition(HR_ATTENDED_CLASS_ABSENT)
+    students = tables.student.select(F.col("id").alias("key"), "student_id")
+    flagged = counted.where(either).select("student_id", "date").join(students, "student_id").select(F.col("key").alias("student_id"), "date")
+    spark, path = tables.student.sparkSession, f"{job_dir(tables.student.sparkSession, 'disagreeing_days')}/{uuid.uuid4().hex}"
+    flagged.write.parquet(path)
+    flagged = spark.read.schema(flagged.schema).parquet(path)
+    few = tables.with_marks(
+        class_attendance=tables.class_attendance.join(flagged, ["student_id", "date"], "left_semi"),
+        homeroom_attendance=tables.homeroom_attendance.join(flagged, ["student_id", "date"], "left_semi"),
+    )
+    return register_days(records.class_records(few, window), records.homeroom_records(few, window), absent_status)
+
+
 def _rule_parts(rule: str) -> tuple[str, str, str]:
     """(homeroom detail column, lesson list column, class count column) of a rule."""
     if rule == HR_ABSENT_CLASS_ATTENDED:
@@ -143,7 +176,7 @@ def flagged_days_by_student(days: DataFrame, homeroom_records: DataFrame, rule:
     side = absent if rule == HR_ABSENT_CLASS_ATTENDED else ~absent
     details = (
         homeroom_records.where(side)
-        .select("student_id", _homeroom_detail().alias("d"))
+        .select("student_id", _homeroom_detail(F.col("note")).alias("d"))
         .select("student_id", *[F.col(f"d.{c}").alias(c) for c in HOMEROOM_DETAILS])
         .distinct()
     )

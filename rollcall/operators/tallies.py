@@ -50,7 +50,8 @@ def status_totals(
     required = keys if required is None else list(required)
     base = records.dropna(subset=required) if required else records
     number = F.sum(marks) if marks else F.count(F.lit(1))
-    counts = base.groupBy(*keys, "status").agg(number.alias("marks"))
+    # Read twice below; from the checkpoint, the records behind them are joined once.
+    counts = base.groupBy(*keys, "status").agg(number.alias("marks")).checkpoint()
     statuses = _status_set(counts, [absent_status, *manual_statuses])
     per_group = counts.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("status", "marks"))).alias("by_status")
@@ -114,8 +115,9 @@ def margin_table(
     rows, cols = list(row_keys), list(col_keys)
     base = records.dropna(subset=rows + cols)
     # Pre-aggregated cell counts, then gathered by column key so that the exploded
-    # complete grid and the counts meet in the same partitions.
-    counts = base.groupBy(*rows, *cols).agg(F.count(F.lit(1)).alias("marks")).repartition(*cols)
+    # complete grid and the counts meet in the same partitions. They are read three times,
+    # so a checkpoint saves joining the records behind them again.
+    counts = base.groupBy(*rows, *cols).agg(F.count(F.lit(1)).alias("marks")).repartition(*cols).checkpoint()
     row_combos = counts.select(F.array_sort(F.collect_set(F.struct(*rows)))).scalar()
     grid = counts.select(*cols).distinct().select(*cols, F.explode(row_combos).alias("row")).select(
         *[F.col(f"row.{r}").alias(r) for r in rows], *cols

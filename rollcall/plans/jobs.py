@@ -68,12 +68,17 @@ def _homeroom_statuses(spark: SparkSession, tables_dir: str, window: AttendanceW
 
 
 def _register_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student-days for reports that only count: notes are left in the registers."""
     tables = read_tables(spark, tables_dir)
     return reconcile.register_days(
-        records.class_records(tables, SCHOOL_YEAR), records.homeroom_records(tables, SCHOOL_YEAR)
+        records.class_records(tables, SCHOOL_YEAR, notes=False), records.homeroom_records(tables, SCHOOL_YEAR, notes=False)
     )
 
 
+def _disagreeing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.disagreeing_days(read_tables(spark, tables_dir), SCHOOL_YEAR)
+
+
 # Records -------------------------------------------------------------------
 
 def class_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,17 +206,17 @@ def daily_register_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def homeroom_absent_class_attended(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reconcile.flagged_days(_register_days(spark, tables_dir), reconcile.HR_ABSENT_CLASS_ATTENDED)
+    return reconcile.flagged_days(_disagreeing_days(spark, tables_dir), reconcile.HR_ABSENT_CLASS_ATTENDED)
 
 
 def homeroom_attended_class_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reconcile.flagged_days(_register_days(spark, tables_dir), reconcile.HR_ATTENDED_CLASS_ABSENT)
+    return reconcile.flagged_days(_disagreeing_days(spark, tables_dir), reconcile.HR_ATTENDED_CLASS_ABSENT)
 
 
 def _flagged_by_student(spark: SparkSession, tables_dir: str, rule: str) -> DataFrame:
     tables = read_tables(spark, tables_dir)
     homerooms = records.homeroom_records(tables, SCHOOL_YEAR)
-    days = reconcile.register_days(records.class_records(tables, SCHOOL_YEAR), homerooms)
+    days = reconcile.disagreeing_days(tables, SCHOOL_YEAR)
     return reconcile.flagged_days_by_student(days, homerooms, rule)
 
 
@@ -392,7 +397,7 @@ def daily_reconciliation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         class_attendance=_mark_refresh(spark, tables_dir, "class_attendance", "class_mark_import", job, DAILY),
         homeroom_attendance=_mark_refresh(spark, tables_dir, "homeroom_attendance", "homeroom_mark_import", job, DAILY),
     )
-    days = reconcile.register_days(records.class_records(tables, DAILY), records.homeroom_records(tables, DAILY)).checkpoint()
+    days = reconcile.disagreeing_days(tables, DAILY).checkpoint()
     reports = []
     for rule in (reconcile.HR_ABSENT_CLASS_ATTENDED, reconcile.HR_ATTENDED_CLASS_ABSENT):
         flagged, path = reconcile.flagged_days(days, rule), _folder(spark, tables_dir, job, rule)
@@ -471,7 +476,7 @@ def class_records_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconciliation_spreadsheet_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the homeroom-attended, class-absent rule as a spreadsheet CSV; returns its data lines."""
     path = _folder(spark, tables_dir, "reconciliation_spreadsheet_csv", f"{reconcile.HR_ATTENDED_CLASS_ABSENT}.csv")
-    flagged = reconcile.flagged_days(_register_days(spark, tables_dir), reconcile.HR_ATTENDED_CLASS_ABSENT)
+    flagged = reconcile.flagged_days(_disagreeing_days(spark, tables_dir), reconcile.HR_ATTENDED_CLASS_ABSENT)
     written = bundles.write_spreadsheet_csv(flagged.checkpoint(), reconcile.HR_ATTENDED_CLASS_ABSENT, path)
     return written.where("line_no > 1").select("line")
 

@@ -146,7 +146,7 @@ def stream_status_counts(marks: DataFrame, table_path: str, progress_path: str)
 
 def _streamed_counts(tables: AttendanceTables, window: AttendanceWindow, absent_status: str) -> DataFrame:
     days = reconcile.register_days(
-        records.class_records(tables, window), records.homeroom_records(tables, window), absent_status
+        records.class_records(tables, window, notes=False), records.homeroom_records(tables, window, notes=False), absent_status
     )
     return reconcile.daily_register_counts(days)
 

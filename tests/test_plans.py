@@ -47,7 +47,7 @@ def test_date_filters_reach_the_register_scan(spark, data_root):
     assert "struct<student_id:bigint,class_id:bigint,date:date,period:int,status:string,note:string>" in read_schema
 
 
-@pytest.mark.parametrize("name", ["class_records", "unmarked_lessons", "class_cumulative_by_class", "members_never_marked"])
+@pytest.mark.parametrize("name", ["class_records", "unmarked_lessons", "program_status_counts", "members_never_marked"])
 def test_marks_are_dealt_out_once_by_class_and_student(spark, data_root, name):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -78,3 +78,21 @@ def test_school_calendar(spark):
     days = school_calendar(spark, window).collect()
     assert [d.day for d in days] == ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
     assert [d.school_day for d in days] == [True, True, True, True, False, False, True]
+
+
+@pytest.mark.parametrize("name", ["class_cumulative", "class_status_counts", "class_status_breakdown", "class_absent_days", "class_non_present"])
+def test_marks_meet_enrolments_once(spark, data_root, name):
+    """Totals are read back from their checkpoint; the dates of a grid come from the shuffle that its cells need anyway."""
+    report = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    report.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        report.explain()
+    final = out.getvalue().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet[^\n]*membership\.parquet", final)) <= 1
+
+
+@pytest.mark.parametrize("name", ["daily_register_counts", "reconciliation_daily_summary", "whole_day_class_absences"])
+def test_counts_leave_notes_in_the_registers(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+    assert "note:string" not in plan
