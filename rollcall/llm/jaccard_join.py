@@ -1,10 +1,9 @@
 """Near-duplicate classes: documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-Candidates come from a MinHash LSH forest. Every text has one signature per tree, and each
-tree's signatures are sorted, which makes a prefix trie. The prefix on which two texts must
-agree is shortened from its longest until the forest finds pairs at the threshold with the
-target recall. Texts under one trie node are linked to the node's first text, so a node of
-any size gives fewer links than it has texts.
+Candidates come from MinHash signatures, one for each of TREES tables. Two texts meet where a
+signature's first values are equal; how many is worked out beforehand, as the most with which
+a pair at the threshold is found with the target recall. Equal signatures are sorted next to
+each other and linked to the first of them, so any number of texts gives fewer links than texts.
 
 The linked texts are then compared exactly, all with all within a connected group and in
 blocks, so a group of any size is spread over tasks. Copies, texts with equal words, are

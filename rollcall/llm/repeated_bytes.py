@@ -1,12 +1,12 @@
 """Removal of every byte string of a given length that stands more than once in the corpus.
 
-The method is that of difference-cover suffix sorting. Two positions in two texts can
+Candidates come from a difference cover, as in suffix sorting. Two positions in two texts can
 always be moved on by the same number of bytes, less than the cover's period, to positions
-that both belong to the cover. So only the suffixes at cover positions are sorted, by their
-first window - period + 1 bytes, and named; in the usual scheme the period is 3, here it is
-long, and names that occur once are discarded, since nothing that repeats can begin there.
-What is left, the positions less than a period before a name that repeats, is merged in by
-sorting again, now by the whole window; neighbours in that order with equal windows repeat.
+that both belong to the cover. So only cover positions are named, by a hash of the window -
+period + 1 bytes that begin there, and names that occur once are discarded, since nothing that
+repeats can begin there. The positions less than a period before a name that repeats are then
+compared by fingerprints of their whole windows. No suffixes are ranked: equal windows only
+have to meet, and hashes bring them together without the rounds that ranks would take.
 
 Sorting happens bucket by bucket: a task sends the names of a slice of texts to each bucket
 as one packed row. Equal names within a slice are known to repeat already and only one of
