@@ -123,3 +123,17 @@ def test_early_warning(spark, data_root):
     assert sum((r - outcome) ** 2 for r, outcome in pairs) / len(pairs) <= 0.6 * mean * (1 - mean)
     small = records.class_records(read_tables(spark, os.path.join(data_root, "sf0.001")), SCHOOL_YEAR)
     assert jobs.risk.absence_risk(small.where("false"), SCHOOL_YEAR.start, jobs.WARNING_DAY).collect() == []
+
+
+def test_daily_run_reports_refreshed_tables(spark, tables_dir):
+    """The disagreements equal those of refreshed registers whose student-days are all gathered."""
+    tables = read_tables(spark, tables_dir)
+    day = jobs.DAILY
+    after = tables.with_marks(
+        student=refresh.refresh_roster(tables.student, read_table(spark, tables_dir, "student_import")),
+        class_attendance=refresh.refresh_class_marks(tables.class_attendance, read_table(spark, tables_dir, "class_mark_import"), day),
+        homeroom_attendance=refresh.refresh_homeroom_marks(tables.homeroom_attendance, read_table(spark, tables_dir, "homeroom_mark_import"), day),
+    )
+    days = jobs.reconcile.register_days(records.class_records(after, day), records.homeroom_records(after, day)).checkpoint()
+    expected = as_multiset([(rule, *row) for rule in jobs.reconcile.RULES for row in jobs.reconcile.flagged_days(days, rule).collect()])
+    assert as_multiset(jobs.daily_reconciliation_run(spark, tables_dir).collect()) == expected
