@@ -543,14 +543,14 @@ def class_status_stream_counts(spark: SparkSession, tables_dir: str) -> DataFram
     """Running counts of lesson marks per date and status over the streamed register."""
     folder = _folder(spark, tables_dir, "class_status_stream_counts")
     register = _register_stream(spark, tables_dir, "class_attendance")
-    return streams.stream_status_counts(register, os.path.join(folder, "counts"), os.path.join(folder, "progress"))
+    return streams.stream_status_counts(register, os.path.join(folder, "counts_by_date"), os.path.join(folder, "counts_progress"))
 
 
 def daily_register_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per student-day register counts maintained from both streamed registers."""
     folder = _folder(spark, tables_dir, "daily_register_counts_stream")
     return streams.stream_daily_register_counts(
-        _streamed_tables(spark, tables_dir), os.path.join(folder, "counts"), os.path.join(folder, "progress")
+        _streamed_tables(spark, tables_dir), os.path.join(folder, "counts_by_date"), os.path.join(folder, "counts_progress")
     )
 
 
@@ -558,7 +558,7 @@ def register_disagreement_stream_alerts(spark: SparkSession, tables_dir: str) ->
     """Alerts for student-days whose registers disagree, maintained from both streamed registers."""
     folder = _folder(spark, tables_dir, "register_disagreement_stream_alerts")
     return streams.stream_disagreement_alerts(
-        _streamed_tables(spark, tables_dir), os.path.join(folder, "alerts"), os.path.join(folder, "progress")
+        _streamed_tables(spark, tables_dir), os.path.join(folder, "alerts_by_date"), os.path.join(folder, "alerts_progress")
     )
 
 

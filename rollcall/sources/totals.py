@@ -41,7 +41,8 @@ def import_totals(tables: AttendanceTables, batch: DataFrame, path: str, window:
     one that the totals were stored for.
     """
     newest = refresh.newest_marks(batch, CLASS_MARK_KEY, window, [*CLASS_MARK_KEY, "status"])
-    replace_days(batch.sparkSession, path, TOTALS_SCHEMA, _daily_totals(tables.with_marks(class_attendance=newest), window), window)
+    counted = _daily_totals(tables.with_marks(class_attendance=newest), window)
+    replace_days(batch.sparkSession, path, TOTALS_SCHEMA, counted, window.school_day(F.col("date")))
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:

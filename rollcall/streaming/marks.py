@@ -7,28 +7,34 @@ that is replayed after a stop, even one that was half written, replaces its own
 folder and nothing else, and a few late rows cost one small folder.
 
 Readers take the newest version of each key over all folders. When the folders have become
-many, `merge_batches` writes those to a new table with which the stream goes on. Streaming de-duplication keeps the
-keys it has seen in the state store; at scale, use the RocksDB state store provider.
+many, `merge_batches` writes those to a new table with which the stream goes on.
+
+Counts are kept per date (`keep_days`). A batch adds its rows to the stored arrivals and
+counts the dates that it touches anew, over all that has arrived for them. So repeated and
+late rows need no state in the stream, and a replay gives the same rows.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from rollcall.functions.calendar import SCHOOL_YEAR, AttendanceWindow
 from rollcall.operators import reconcile, records
 from rollcall.operators.refresh import latest_versions
+from rollcall.sources.marks import replace_days
 from rollcall.sources.storage import finished_folders
 from rollcall.sources.tables import CLASS_MARK_KEY, AttendanceTables, schema_of
 
 BATCH = "batch_id"
 MERGED = "merged-"
+ARRIVALS = "arrivals"
 
 
 def read_stream(
@@ -43,7 +49,11 @@ def read_stream(
 
 def read_versions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows that batches have written, with their batch number; empty if there is no table yet."""
-    schema = StructType([*schema.fields, StructField(BATCH, LongType())])
+    return read_written(spark, path, StructType([*schema.fields, StructField(BATCH, LongType())]))
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a table; none if it has not been written yet."""
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     except AnalysisException as error:
@@ -57,18 +67,9 @@ def read_newest(spark: SparkSession, path: str, schema: StructType, keys: Sequen
     return latest_versions(read_versions(spark, path, schema), keys, version).select(*schema.fieldNames())
 
 
-def write_batch(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str], version: str, live_flag: str | None = None) -> None:
-    """Write a batch's newest row per key to the batch's own folder.
-
-    With `live_flag`, a row whose flag is false is written only if earlier batches wrote
-    its key (a retraction), so the table holds what was ever live rather than every key
-    ever evaluated.
-    """
+def write_batch(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str], version: str) -> None:
+    """Write a batch's newest row per key to the batch's own folder."""
     newest = latest_versions(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), keys, version).drop(BATCH)
-    if live_flag:
-        earlier = read_versions(batch.sparkSession, path, batch.schema).where(F.col(BATCH) < batch_id)
-        retracted = newest.where(~F.col(live_flag)).join(earlier, list(keys), "left_semi")
-        newest = newest.where(live_flag).unionByName(retracted)
     newest.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH}={batch_id}"))
 
 
@@ -102,10 +103,9 @@ def merge_batches(spark: SparkSession, folder: str, schema: StructType, keys: Se
     return current_table(spark, folder)
 
 
-def _run(stream: DataFrame, merge: Callable[[DataFrame, int], None], progress: str, mode: str) -> None:
+def _run(stream: DataFrame, merge: Callable[[DataFrame, int], None], progress: str) -> None:
     query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(merge)
+        stream.writeStream.foreachBatch(merge)
         .option("checkpointLocation", progress)
         .trigger(availableNow=True)
         .start()
@@ -122,33 +122,60 @@ def upsert_mark_stream(
     in which versions arrive. Processes what is available, then returns the table.
     """
     schema = marks.schema
-    _run(marks, lambda df, batch_id: write_batch(df, batch_id, table_path, keys, "imported_at"), progress_path, "append")
+    _run(marks, lambda df, batch_id: write_batch(df, batch_id, table_path, keys, "imported_at"), progress_path)
     return read_newest(marks.sparkSession, table_path, schema, keys, "imported_at")
 
 
+def keep_days(
+    registers: dict[str, DataFrame], recount: Callable[[dict[str, DataFrame]], DataFrame], schema: StructType,
+    table_path: str, progress_path: str,
+) -> DataFrame:
+    """Keep a table of counts, partitioned by date, in step with streamed registers.
+
+    `recount` gets all distinct rows that have arrived for some dates, per register, and returns
+    the counts of those dates, with the columns of `schema`. They replace what the table holds for
+    these dates, so counts that no longer hold go away. Arrivals are stored beside the progress;
+    `merge_batches` merges them as it does other streamed tables (with `batch_id` as version).
+    Processes what is available, then returns the table.
+    """
+    folders = {name: os.path.join(progress_path, ARRIVALS, name) for name in registers}
+    tagged = [rows.select(F.lit(name).alias("register"), "*") for name, rows in registers.items()]
+    stream = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        spark, arrived, dates = batch.sparkSession, {}, set()
+        for name, rows in registers.items():
+            table = current_table(spark, folders[name])
+            own = os.path.join(table, f"{BATCH}={batch_id}")
+            new = batch.where(F.col("register") == name).select(*rows.columns).dropDuplicates()
+            # Files hold few dates each, so a later recount skips most of them.
+            new.hint("rebalance", "date").sortWithinPartitions("date").write.mode("overwrite").parquet(own)
+            dates |= {r.date for r in spark.read.schema(rows.schema).parquet(own).select("date").distinct().collect()}
+            arrived[name] = read_versions(spark, table, rows.schema).drop(BATCH)
+        touched = F.col("date").isin(dates - {None})
+        if None in dates:
+            touched |= F.col("date").isNull()
+        counts = recount({name: rows.where(touched).dropDuplicates() for name, rows in arrived.items()})
+        replace_days(spark, table_path, schema, counts.select(*schema.fieldNames()).checkpoint(), touched)
+
+    _run(stream, take_in, progress_path)
+    return read_written(stream.sparkSession, table_path, schema)
+
+
+STATUS_COUNTS_SCHEMA = schema_of(("date", DateType()), ("status", StringType()), ("marks", LongType()))
+
+
 def stream_status_counts(marks: DataFrame, table_path: str, progress_path: str) -> DataFrame:
     """Running counts of lesson marks per date and status over a stream of register rows.
 
-    Repeated rows count once (de-duplicated on the mark key, whose copies are
-    identical); every date counts however late its rows arrive. Each micro-batch
-    emits the updated counts, which replace the stored ones.
+    Repeated rows count once; every date counts however late its rows arrive.
     """
-    counts = (
-        marks.where(F.col("status").isNotNull())
-        .dropDuplicates(CLASS_MARK_KEY)
-        .groupBy("date", "status")
-        .agg(F.count(F.lit(1)).alias("marks"))
-    )
-    schema, keys = schema_of(("date", DateType()), ("status", StringType()), ("marks", LongType())), ["date", "status"]
-    _run(counts, lambda df, batch_id: write_batch(df, batch_id, table_path, keys, BATCH), progress_path, "update")
-    return read_newest(marks.sparkSession, table_path, schema, keys, BATCH)
 
+    def recount(arrived: dict[str, DataFrame]) -> DataFrame:
+        return arrived["class_attendance"].groupBy("date", "status").agg(F.count(F.lit(1)).alias("marks"))
 
-def _streamed_counts(tables: AttendanceTables, window: AttendanceWindow, absent_status: str) -> DataFrame:
-    days = reconcile.register_days(
-        records.class_records(tables, window, notes=False), records.homeroom_records(tables, window, notes=False), absent_status
-    )
-    return reconcile.daily_register_counts(days)
+    marked = marks.where(F.col("status").isNotNull()).select(*CLASS_MARK_KEY, "status")
+    return keep_days({"class_attendance": marked}, recount, STATUS_COUNTS_SCHEMA, table_path, progress_path)
 
 
 COUNTS_SCHEMA = schema_of(
@@ -157,6 +184,22 @@ COUNTS_SCHEMA = schema_of(
 )
 
 
+def _keep_register_counts(
+    tables: AttendanceTables, window: AttendanceWindow, absent_status: str, report: Callable[[DataFrame], DataFrame],
+    schema: StructType, table_path: str, progress_path: str,
+) -> DataFrame:
+    """Keep a report on the student-days of both streamed registers; rows outside the window are not stored."""
+    marked = window.school_day(F.col("date")) & F.col("status").isNotNull()
+    registers = {name: getattr(tables, name).where(marked).drop("note") for name in ("class_attendance", "homeroom_attendance")}
+
+    def recount(arrived: dict[str, DataFrame]) -> DataFrame:
+        now = tables.with_marks(**arrived)
+        lessons, homerooms = records.class_records(now, window, notes=False), records.homeroom_records(now, window, notes=False)
+        return report(reconcile.daily_register_counts(reconcile.register_days(lessons, homerooms, absent_status)))
+
+    return keep_days(registers, recount, schema, table_path, progress_path)
+
+
 def stream_daily_register_counts(
     tables: AttendanceTables, table_path: str, progress_path: str,
     window: AttendanceWindow = SCHOOL_YEAR, absent_status: str = "Absent",
@@ -164,18 +207,24 @@ def stream_daily_register_counts(
     """Keep per student-day register counts current as both registers stream in.
 
     `tables.class_attendance` and `tables.homeroom_attendance` are streams; the
-    roster tables are static and read as they are (stream-static joins). The
-    record rules and de-duplication are those of the batch reports.
+    roster tables are static and read as they are when a batch arrives. The record
+    rules are those of the batch reports.
     """
-    counts, keys = _streamed_counts(tables, window, absent_status), ["student_id", "date"]
-    _run(counts, lambda df, batch_id: write_batch(df, batch_id, table_path, keys, BATCH), progress_path, "update")
-    return read_newest(tables.student.sparkSession, table_path, COUNTS_SCHEMA, keys, BATCH)
+    return _keep_register_counts(tables, window, absent_status, lambda counts: counts, COUNTS_SCHEMA, table_path, progress_path)
 
 
-ALERT_SCHEMA = schema_of(
-    ("rule", StringType()), ("date", DateType()), ("student_id", StringType()),
-    ("class_count", LongType()), ("active", BooleanType()),
-)
+ALERT_SCHEMA = schema_of(("rule", StringType()), ("date", DateType()), ("student_id", StringType()), ("class_count", LongType()))
+
+
+def disagreement_alerts(counts: DataFrame) -> DataFrame:
+    """One row per student-day and rule whose register counts disagree."""
+    counted = {reconcile.HR_ABSENT_CLASS_ATTENDED: "classes_not_absent", reconcile.HR_ATTENDED_CLASS_ABSENT: "classes_absent"}
+    # One pass over the counts: each student-day offers an alert per rule, null where the rule doesn't hold.
+    offered = F.array(*(
+        F.when(reconcile.rule_condition(rule), F.struct(F.lit(rule).alias("rule"), F.col(count).alias("class_count")))
+        for rule, count in counted.items()
+    ))
+    return counts.select("date", "student_id", F.inline(F.array_compact(offered)))
 
 
 def stream_disagreement_alerts(
@@ -184,27 +233,7 @@ def stream_disagreement_alerts(
 ) -> DataFrame:
     """Raise an alert per student-day and rule whose registers disagree, as marks stream in.
 
-    Every micro-batch re-evaluates the student-days whose counts changed: an alert
-    is stored as active while its day qualifies and is marked retracted when later
-    rows make it stop qualifying; days that never qualified are not stored.
-    Returns the active alerts.
+    An alert goes away once later rows make its student-day stop qualifying. Returns the
+    alerts that hold.
     """
-    keys = ["rule", "student_id", "date"]
-
-    def merge(df: DataFrame, batch_id: int) -> None:
-        alerts = [
-            df.select(
-                F.lit(rule).alias("rule"), "date", "student_id",
-                F.col(count).cast("bigint").alias("class_count"),
-                reconcile.rule_condition(rule).alias("active"),
-            )
-            for rule, count in [
-                (reconcile.HR_ABSENT_CLASS_ATTENDED, "classes_not_absent"),
-                (reconcile.HR_ATTENDED_CLASS_ABSENT, "classes_absent"),
-            ]
-        ]
-        write_batch(alerts[0].unionByName(alerts[1]), batch_id, table_path, keys, BATCH, "active")
-
-    _run(_streamed_counts(tables, window, absent_status), merge, progress_path, "update")
-    stored = read_newest(tables.student.sparkSession, table_path, ALERT_SCHEMA, keys, BATCH)
-    return stored.where("active").select("rule", "date", "student_id", "class_count")
+    return _keep_register_counts(tables, window, absent_status, disagreement_alerts, ALERT_SCHEMA, table_path, progress_path)

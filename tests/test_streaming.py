@@ -18,7 +18,7 @@ from rollcall.operators.refresh import latest_versions
 from rollcall.plans import jobs
 from rollcall.sources.tables import CLASS_MARK_KEY, SCHEMAS, schema_of
 from rollcall.streaming.marks import (
-    BATCH, compact, read_newest, read_stream, stream_status_counts, upsert_mark_stream, write_batch,
+    ARRIVALS, BATCH, compact, merge_batches, read_newest, read_stream, stream_status_counts, upsert_mark_stream, write_batch,
 )
 
 T = dt.datetime
@@ -167,3 +167,26 @@ def test_only_a_missing_table_counts_as_empty(spark, scratch_dir):
         file.write("no table")
     with pytest.raises(Exception, match="(?i)parquet"):
         read_newest(spark, os.path.dirname(broken), COUNTS, ["date"], BATCH).collect()
+
+
+def test_a_replayed_batch_changes_no_count_and_needs_no_state(spark, scratch_dir):
+    days = [D(2026, 5, 4), D(2026, 5, 5), None]
+    incoming, table, progress = (os.path.join(scratch_dir, name) for name in ("register", "counts", "progress"))
+    for i in range(3):
+        rows = [(s, 1, days[(s + i) % 3], 1, "Absent" if s % 2 else "Late", None) for s in range(6)]
+        _arrive(incoming, f"part{i}.parquet", rows, CLASS_ARROW)
+        result = stream_status_counts(read_stream(spark, incoming, SCHEMAS["class_attendance"]), table, progress)
+    expected = sorted(map(repr, result.collect()))
+    assert len(expected) == 6 and all("marks=3" in row for row in expected)
+    assert not os.path.exists(os.path.join(progress, "state"))
+    for name in ("2", ".2.crc"):  # as if the stream had stopped before it noted that the last batch was done
+        os.remove(os.path.join(progress, "commits", name))
+    replayed = stream_status_counts(read_stream(spark, incoming, SCHEMAS["class_attendance"]), table, progress)
+    assert sorted(map(repr, replayed.collect())) == expected
+    # Merged arrivals count like the batches that they came from.
+    arrivals = os.path.join(progress, ARRIVALS, "class_attendance")
+    kept = schema_of(*((f.name, f.dataType) for f in SCHEMAS["class_attendance"] if f.name != "note"))
+    assert merge_batches(spark, arrivals, kept, version=BATCH).endswith("000001")
+    _arrive(incoming, "part3.parquet", [(0, 1, days[0], 1, "Late", None), (9, 1, days[0], 1, "Late", None)], CLASS_ARROW)
+    after = stream_status_counts(read_stream(spark, incoming, SCHEMAS["class_attendance"]), table, progress)
+    assert sorted(map(repr, after.collect())) == sorted(r.replace("marks=3", "marks=4") if "5, 4)" in r and "Late" in r else r for r in expected)
