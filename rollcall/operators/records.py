@@ -71,9 +71,12 @@ def live_enrolments(membership: DataFrame) -> DataFrame:
 
 
 def _enrolled_class_marks(
-    tables: AttendanceTables, window: AttendanceWindow, status_test: Column, values: list[str]
+    tables: AttendanceTables, window: AttendanceWindow, status_test: Column, values: list[str], bucketed: bool = False
 ) -> DataFrame:
-    """Marks with `values` whose student is enrolled in the unarchived class, with student and class details."""
+    """Marks with `values` whose student is enrolled in the unarchived class, with student and class details.
+
+    Marks of a `bucketed` register stay in their buckets.
+    """
     students = _student_columns(tables.student).drop("year_group_id", "homeroom_advisor_id")
     enrolments = (
         live_enrolments(tables.membership).distinct()
@@ -84,7 +87,7 @@ def _enrolled_class_marks(
         F.col("student_id").alias("student_key"), F.col("class_id").alias("class_key"), "date", "period", *values
     )
     # Rows with equal keys are copies, so they stay equal without their notes.
-    distinct = marks.repartition("class_key", "student_key").dropDuplicates()
+    distinct = (marks if bucketed else marks.repartition("class_key", "student_key")).dropDuplicates()
     return distinct.join(enrolments, ["class_key", "student_key"])
 
 
@@ -97,11 +100,15 @@ def _unarchived_classes(school_class: DataFrame) -> DataFrame:
 
 
 def class_records(
-    tables: AttendanceTables, window: AttendanceWindow = SCHOOL_YEAR, notes: bool = True
+    tables: AttendanceTables, window: AttendanceWindow = SCHOOL_YEAR, notes: bool = True, bucketed: bool = False
 ) -> DataFrame:
-    """One row per kept lesson mark of the window, with student, class and calendar details."""
+    """One row per kept lesson mark of the window, with student, class and calendar details.
+
+    Say `bucketed` if the lesson register is a table that `rollcall.sources.buckets` wrote: its
+    marks are then not shuffled.
+    """
     values = ["status", "note"] if notes else ["status"]
-    joined = _enrolled_class_marks(tables, window, F.col("status").isNotNull(), values)
+    joined = _enrolled_class_marks(tables, window, F.col("status").isNotNull(), values, bucketed)
     columns = [c for c in CLASS_RECORD_COLUMNS if notes or c != "note"]
     return joined.withColumn("day", day_name(F.col("date"))).select(*columns)
 

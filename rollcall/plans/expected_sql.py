@@ -496,6 +496,7 @@ WHERE status = 'Absent'
 EXPECTED_SQL: dict[str, str] = {
     "weekly_absence_leaders": WEEKLY_ABSENCE_LEADERS_SQL,
     "class_records": CLASS_RECORDS_SQL,
+    "register_bucketed_load": CLASS_RECORDS_SQL,
     "homeroom_records": HOMEROOM_RECORDS_SQL,
     "class_raw_data": CLASS_RAW_DATA_SQL,
     "unmarked_lessons": UNMARKED_LESSONS_SQL,

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from rollcall.functions.calendar import SCHOOL_YEAR, AttendanceWindow, report_wi
 from rollcall.operators import grids, insights, integrity, reconcile, records, refresh, risk, tallies
 from rollcall.operators.tallies import STUDENT_GROUP
 from rollcall.plans import bundles
-from rollcall.sources import marks, totals
+from rollcall.sources import buckets, marks, totals
 from rollcall.sources.storage import job_dir
 from rollcall.sources.tables import (
     CLASS_ATTENDANCE_SCHEMA,
@@ -467,6 +468,14 @@ def absence_early_warning(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.absence_risk(_class_statuses(spark, tables_dir), SCHOOL_YEAR.start, WARNING_DAY)
 
 
+def register_bucketed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the lesson register in buckets by class and student; returns the class records, read from there."""
+    tables = read_tables(spark, tables_dir)
+    folder = _folder(spark, tables_dir, "register_bucketed_load", uuid.uuid4().hex)
+    stored = buckets.store_register(tables.class_attendance, f"class_marks_{os.path.basename(folder)}", folder)
+    return records.class_records(tables.with_marks(class_attendance=stored), bucketed=True)
+
+
 def class_records_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the school year's class records as a plain CSV; returns its data lines."""
     path = _folder(spark, tables_dir, "class_records_csv_export", "class_records_csv")
