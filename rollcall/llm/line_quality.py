@@ -101,11 +101,13 @@ def judge(documents: DataFrame, host: str = "source", text: str = "text") -> Dat
     small = (frequent.agg(F.sum(F.size("frequent") + 1)).first()[0] or 0) <= MOST_SHARED
     found = add_statistics(source).join(F.broadcast(frequent) if small else frequent, F.col("of_host").eqNullSafe(F.col("host")), "left")
     total = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda n, x: n + x)
-    rare = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("frequent", line["hash"]), F.lit(False)))
+    # A text meets its host's list once, by hashing; its lines are then compared with the few that both hold.
+    boilerplate = F.coalesce(F.array_intersect("frequent", "lines.hash"), F.array().cast("array<bigint>"))
+    rare = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("boilerplate", line["hash"]), F.lit(False)))
     left = F.aggregate("rare", F.lit(0).cast("long"), lambda n, x: n + x["chars"])
     cleaned = F.when(F.col("text").isNotNull(), F.array_join(F.col("rare.line"), "\n")).alias(text)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    found = found.withColumn("rare", rare).withColumn("base_failed", failed)
+    found = found.withColumn("boilerplate", boilerplate).withColumn("rare", rare).withColumn("base_failed", failed)
     return found.select("document.*", cleaned, *STATISTICS, "base_failed", (~F.col("base_failed") & (left >= LEAST_LEFT * total)).alias("kept"))
 
 
