@@ -103,7 +103,8 @@ def judge(documents: DataFrame, host: str = "source", text: str = "text") -> Dat
     total = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda n, x: n + x)
     # A text meets its host's list once, by hashing; its lines are then compared with the few that both hold.
     boilerplate = F.coalesce(F.array_intersect("frequent", "lines.hash"), F.array().cast("array<bigint>"))
-    rare = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("boilerplate", line["hash"]), F.lit(False)))
+    others_only = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("boilerplate", line["hash"]), F.lit(False)))
+    rare = F.when(F.size("boilerplate") == 0, F.col("lines")).otherwise(others_only)
     left = F.aggregate("rare", F.lit(0).cast("long"), lambda n, x: n + x["chars"])
     cleaned = F.when(F.col("text").isNotNull(), F.array_join(F.col("rare.line"), "\n")).alias(text)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
