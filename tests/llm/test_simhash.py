@@ -98,3 +98,9 @@ def test_bits_equal_a_plain_vote():
     clear = np.abs(votes) > 1e-3  # a draw may fall either way
     found = np.unpackbits(simhash.fingerprints(data, np.array([0, len(data)]))[0]).astype(bool)
     assert clear.sum() > 200 and (found == (votes > 0))[clear].all()
+
+
+def test_search_sends_no_table_to_every_task(spark, capsys):
+    found = spark.range(1000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("fingerprint"))
+    simhash.near_fingerprints(found.where("doc_id % 50 = 0"), found).explain()
+    assert "Broadcast" not in capsys.readouterr().out
