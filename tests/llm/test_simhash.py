@@ -43,6 +43,22 @@ def test_search_equals_brute_force(spark):
     assert {tuple(r) for r in simhash.near_fingerprints(queries, table).collect()} == expected
 
 
+def test_search_is_complete_up_to_the_radius(spark, monkeypatch):
+    """Changes spread evenly over all bits leave no part of a fingerprint alike; small groups deal the tables out."""
+    monkeypatch.setattr(simhash, "TABLE_GROUP", 100)
+    monkeypatch.setattr(simhash, "QUERY_GROUP", 40)
+    rng = random.Random(5)
+    pairs = {}
+    for i in range(300):
+        value, changes = rng.getrandbits(simhash.BITS), simhash.RADIUS - i % 10 + 1
+        shift = rng.randrange(simhash.BITS)
+        pairs[value] = (value ^ sum(1 << (k * simhash.BITS // changes + shift) % simhash.BITS for k in range(changes)), changes)
+    frame = lambda values: spark.createDataFrame([(f"{v:064x}",) for v in values], "fingerprint string")
+    found = simhash.near_fingerprints(frame(pairs), frame(near for near, _ in pairs.values())).collect()
+    expected = {(f"{a:064x}", f"{b:064x}", changes) for a, (b, changes) in pairs.items() if changes <= simhash.RADIUS}
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected) == 270
+
+
 def test_search_finds_texts_with_changed_words(spark):
     rng = random.Random(4)
     rows = []
