@@ -14,7 +14,9 @@ Plan shape: the date filter reaches the Parquet scan. Live enrolments are joined
 to their students and classes first, which are small beside the register. The
 marks are then dealt out once, by class and student: repeated rows are dropped
 and the enrolment joined on that same partitioning, and a class that the whole
-school attends is spread over its students. Counts leave the notes out
+school attends is spread over its students. Marks compress so well that Spark, which packs
+tasks by their bytes, would give one task tens of millions of them; so a large register is
+dealt to a number of tasks that grows with its rows. Counts leave the notes out
 (`notes=False`), so long texts stay out of the shuffle.
 """
 
@@ -27,6 +29,10 @@ from rollcall.functions.calendar import SCHOOL_YEAR, AttendanceWindow, day_name
 from rollcall.functions.labels import summary
 from rollcall.sources.tables import AttendanceTables
 
+#: Lesson marks that one task removes repeated rows from and joins, about.
+MARKS_PER_TASK = 500_000
+#: Up to so many tasks, Spark chooses their number itself.
+MOST_LEFT_TO_SPARK = 8
 CLASS_RECORD_COLUMNS = [
     "student_key", "class_key", "student_id", "student_name", "class_name", "grade",
     "grade_no", "program", "date", "day", "period", "status", "note",
@@ -70,6 +76,15 @@ def live_enrolments(membership: DataFrame) -> DataFrame:
     )
 
 
+def _tasks(tables: AttendanceTables, window: AttendanceWindow) -> list[int]:
+    """The number of tasks that the window's part of a large lesson register asks for; none for a small one."""
+    if tables.stored_lessons is None:
+        return []
+    tasks = tables.stored_lessons.where(window.contains(F.col("date"))).count() // MARKS_PER_TASK
+    # Spark may join the tasks of a small register, but not those of a given number.
+    return [tasks] if tasks > MOST_LEFT_TO_SPARK else []
+
+
 def _enrolled_class_marks(
     tables: AttendanceTables, window: AttendanceWindow, status_test: Column, values: list[str], bucketed: bool = False
 ) -> DataFrame:
@@ -87,8 +102,12 @@ def _enrolled_class_marks(
         F.col("student_id").alias("student_key"), F.col("class_id").alias("class_key"), "date", "period", *values
     )
     # Rows with equal keys are copies, so they stay equal without their notes.
-    distinct = (marks if bucketed else marks.repartition("class_key", "student_key")).dropDuplicates()
-    return distinct.join(enrolments, ["class_key", "student_key"])
+    keys = ["class_key", "student_key"]
+    if not bucketed:
+        tasks = _tasks(tables, window)
+        marks = marks.repartition(*tasks, *keys)
+        enrolments = enrolments.repartition(*tasks, *keys) if tasks else enrolments  # else the marks would be dealt out again
+    return marks.dropDuplicates().join(enrolments, keys)
 
 
 def _unarchived_classes(school_class: DataFrame) -> DataFrame:

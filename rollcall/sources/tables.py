@@ -7,7 +7,7 @@ file with a drifting type fails at the scan instead of silently changing results
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, fields, replace
+from dataclasses import MISSING, dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -90,7 +90,8 @@ class AttendanceTables:
 
     `class_attendance` and `homeroom_attendance` may be streaming DataFrames; the
     record builders only use operations Spark supports on a stream joined with
-    static roster tables.
+    static roster tables. `stored_lessons` is the lesson register as it is stored: counting its
+    rows costs little, and other marks put in its place number about as many.
     """
 
     student: DataFrame
@@ -100,6 +101,7 @@ class AttendanceTables:
     membership: DataFrame
     class_attendance: DataFrame
     homeroom_attendance: DataFrame
+    stored_lessons: DataFrame | None = None
 
     def with_marks(self, **marks: DataFrame) -> "AttendanceTables":
         """Same roster, other register tables (for refreshed or streamed marks)."""
@@ -107,11 +109,10 @@ class AttendanceTables:
 
     @classmethod
     def names(cls) -> list[str]:
-        return [f.name for f in fields(cls)]
+        return [f.name for f in fields(cls) if f.default is MISSING]
 
 
 def read_tables(spark: SparkSession, tables_dir: str) -> AttendanceTables:
     """Read the seven report tables from `<tables_dir>/<name>.parquet`."""
-    return AttendanceTables(
-        **{name: read_table(spark, tables_dir, name) for name in AttendanceTables.names()}
-    )
+    tables = {name: read_table(spark, tables_dir, name) for name in AttendanceTables.names()}
+    return AttendanceTables(**tables, stored_lessons=tables["class_attendance"])

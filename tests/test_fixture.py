@@ -218,3 +218,15 @@ def test_results_do_not_depend_on_partitioning(tables):
     once = sorted(tallies.status_totals(recs, GROUP).collect())
     spread = sorted(tallies.status_totals(recs.repartition(7), GROUP).collect())
     assert once == spread
+
+
+def test_large_registers_are_dealt_to_more_tasks(tables, monkeypatch, capsys):
+    few = records.class_records(tables, WEEK)
+    monkeypatch.setattr(records, "MARKS_PER_TASK", 1)
+    monkeypatch.setattr(records, "MOST_LEFT_TO_SPARK", 0)
+    many = records.class_records(tables.with_marks(stored_lessons=tables.class_attendance), WEEK)
+    many.explain()
+    tasks = tables.class_attendance.where(WEEK.contains(F.col("date"))).count()
+    plan = capsys.readouterr().out
+    assert plan.count(f", {tasks}), REPARTITION_BY_NUM") == 2  # marks and enrolments
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
