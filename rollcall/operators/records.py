@@ -16,8 +16,9 @@ marks are then dealt out once, by class and student: repeated rows are dropped
 and the enrolment joined on that same partitioning, and a class that the whole
 school attends is spread over its students. Marks compress so well that Spark, which packs
 tasks by their bytes, would give one task tens of millions of them; so a large register is
-dealt to a number of tasks that grows with its rows. Counts leave the notes out
-(`notes=False`), so long texts stay out of the shuffle.
+dealt to a number of tasks that grows with its rows. Homeroom marks are dealt out in the same
+way, by student and year group. Counts leave the notes out (`notes=False`), so long texts stay
+out of the shuffle.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from rollcall.functions.calendar import SCHOOL_YEAR, AttendanceWindow, day_name
 from rollcall.functions.labels import summary
 from rollcall.sources.tables import AttendanceTables
 
-#: Lesson marks that one task removes repeated rows from and joins, about.
+#: Marks that one task removes repeated rows from and joins, about.
 MARKS_PER_TASK = 500_000
 #: Up to so many tasks, Spark chooses their number itself.
 MOST_LEFT_TO_SPARK = 8
@@ -76,15 +77,18 @@ def live_enrolments(membership: DataFrame) -> DataFrame:
     )
 
 
-def _tasks(tables: AttendanceTables, window: AttendanceWindow) -> list[int]:
-    """The number of tasks that the window's part of a large lesson register asks for; none for a small one."""
-    if tables.stored_lessons is None:
-        return []
-    tasks = tables.stored_lessons.where(window.contains(F.col("date"))).count() // MARKS_PER_TASK
+def tasks_for(stored: DataFrame | None) -> list[int]:
+    """The number of tasks that so many marks ask for; none if they are few, or not stored."""
+    tasks = stored.count() // MARKS_PER_TASK if stored is not None else 0
     # Spark may join the tasks of a small register, but not those of a given number.
     return [tasks] if tasks > MOST_LEFT_TO_SPARK else []
 
 
+def _tasks(stored: DataFrame | None, window: AttendanceWindow) -> list[int]:
+    """The number of tasks that the window's part of a stored register asks for."""
+    return tasks_for(stored if stored is None else stored.where(window.contains(F.col("date"))))
+
+
 def _enrolled_class_marks(
     tables: AttendanceTables, window: AttendanceWindow, status_test: Column, values: list[str], bucketed: bool = False
 ) -> DataFrame:
@@ -104,7 +108,7 @@ def _enrolled_class_marks(
     # Rows with equal keys are copies, so they stay equal without their notes.
     keys = ["class_key", "student_key"]
     if not bucketed:
-        tasks = _tasks(tables, window)
+        tasks = _tasks(tables.stored_lessons, window)
         marks = marks.repartition(*tasks, *keys)
         enrolments = enrolments.repartition(*tasks, *keys) if tasks else enrolments  # else the marks would be dealt out again
     return marks.dropDuplicates().join(enrolments, keys)
@@ -153,9 +157,10 @@ def homeroom_records(
         .select(
             F.col("student_id").alias("student_key"), "year_group_id", "date", *values
         )
-        .dropDuplicates()
     )
-    students = _student_columns(tables.student)
+    students, keys = _student_columns(tables.student), ["student_key", "year_group_id"]
+    if tasks := _tasks(tables.stored_homerooms, window):
+        marks, students = marks.repartition(*tasks, *keys), students.repartition(*tasks, *keys)
     # A school has a handful of year groups, so this side is always small.
     year_groups = F.broadcast(
         tables.year_group.select(
@@ -168,7 +173,7 @@ def homeroom_records(
         F.col("id").alias("homeroom_advisor_id"), F.col("full_name").alias("advisor")
     )
     joined = (
-        marks.join(students, ["student_key", "year_group_id"])
+        marks.dropDuplicates().join(students, keys)
         .join(year_groups, "year_group_id")
         .join(advisors, "homeroom_advisor_id")
     )

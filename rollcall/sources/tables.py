@@ -90,8 +90,8 @@ class AttendanceTables:
 
     `class_attendance` and `homeroom_attendance` may be streaming DataFrames; the
     record builders only use operations Spark supports on a stream joined with
-    static roster tables. `stored_lessons` is the lesson register as it is stored: counting its
-    rows costs little, and other marks put in its place number about as many.
+    static roster tables. `stored_lessons` and `stored_homerooms` are the registers as they are
+    stored: counting their rows costs little, and other marks put in their place number about as many.
     """
 
     student: DataFrame
@@ -102,6 +102,7 @@ class AttendanceTables:
     class_attendance: DataFrame
     homeroom_attendance: DataFrame
     stored_lessons: DataFrame | None = None
+    stored_homerooms: DataFrame | None = None
 
     def with_marks(self, **marks: DataFrame) -> "AttendanceTables":
         """Same roster, other register tables (for refreshed or streamed marks)."""
@@ -115,4 +116,4 @@ class AttendanceTables:
 def read_tables(spark: SparkSession, tables_dir: str) -> AttendanceTables:
     """Read the seven report tables from `<tables_dir>/<name>.parquet`."""
     tables = {name: read_table(spark, tables_dir, name) for name in AttendanceTables.names()}
-    return AttendanceTables(**tables, stored_lessons=tables["class_attendance"])
+    return AttendanceTables(**tables, stored_lessons=tables["class_attendance"], stored_homerooms=tables["homeroom_attendance"])

@@ -230,3 +230,14 @@ def test_large_registers_are_dealt_to_more_tasks(tables, monkeypatch, capsys):
     plan = capsys.readouterr().out
     assert plan.count(f", {tasks}), REPARTITION_BY_NUM") == 2  # marks and enrolments
     assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
+
+
+def test_large_homeroom_registers_are_dealt_to_more_tasks(tables, monkeypatch, capsys):
+    few = records.homeroom_records(tables, WEEK)
+    monkeypatch.setattr(records, "MARKS_PER_TASK", 1)
+    monkeypatch.setattr(records, "MOST_LEFT_TO_SPARK", 0)
+    many = records.homeroom_records(tables.with_marks(stored_homerooms=tables.homeroom_attendance), WEEK)
+    many.explain()
+    tasks = tables.homeroom_attendance.where(WEEK.contains(F.col("date"))).count()
+    assert capsys.readouterr().out.count(f", {tasks}), REPARTITION_BY_NUM") == 2  # marks and students
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
