@@ -11,7 +11,8 @@ many, `merge_batches` writes those to a new table with which the stream goes on.
 
 Counts are kept per date (`keep_days`). A batch adds its rows to the stored arrivals and
 counts the dates that it touches anew, over all that has arrived for them. So repeated and
-late rows need no state in the stream, and a replay gives the same rows.
+late rows need no state in the stream, and a replay gives the same rows. Repeated rows are
+stored as they come and dropped when they are counted, so marks are dealt out by their keys once.
 """
 
 from __future__ import annotations
@@ -132,8 +133,8 @@ def keep_days(
 ) -> DataFrame:
     """Keep a table of counts, partitioned by date, in step with streamed registers.
 
-    `recount` gets all distinct rows that have arrived for some dates, per register, and returns
-    the counts of those dates, with the columns of `schema`. They replace what the table holds for
+    `recount` gets all rows that have arrived for some dates, per register and with repeated ones,
+    and returns the counts of those dates, with the columns of `schema`. They replace what the table holds for
     these dates, so counts that no longer hold go away. Arrivals are stored beside the progress;
     `merge_batches` merges them as it does other streamed tables (with `batch_id` as version).
     Processes what is available, then returns the table.
@@ -147,7 +148,7 @@ def keep_days(
         for name, rows in registers.items():
             table = current_table(spark, folders[name])
             own = os.path.join(table, f"{BATCH}={batch_id}")
-            new = batch.where(F.col("register") == name).select(*rows.columns).dropDuplicates()
+            new = batch.where(F.col("register") == name).select(*rows.columns)
             # Files hold few dates each, so a later recount skips most of them.
             new.hint("rebalance", "date").sortWithinPartitions("date").write.mode("overwrite").parquet(own)
             dates |= {r.date for r in spark.read.schema(rows.schema).parquet(own).select("date").distinct().collect()}
@@ -155,7 +156,7 @@ def keep_days(
         touched = F.col("date").isin(dates - {None})
         if None in dates:
             touched |= F.col("date").isNull()
-        counts = recount({name: rows.where(touched).dropDuplicates() for name, rows in arrived.items()})
+        counts = recount({name: rows.where(touched) for name, rows in arrived.items()})
         replace_days(spark, table_path, schema, counts.select(*schema.fieldNames()).checkpoint(), touched)
 
     _run(stream, take_in, progress_path)
@@ -172,7 +173,7 @@ def stream_status_counts(marks: DataFrame, table_path: str, progress_path: str)
     """
 
     def recount(arrived: dict[str, DataFrame]) -> DataFrame:
-        return arrived["class_attendance"].groupBy("date", "status").agg(F.count(F.lit(1)).alias("marks"))
+        return arrived["class_attendance"].dropDuplicates().groupBy("date", "status").agg(F.count(F.lit(1)).alias("marks"))
 
     marked = marks.where(F.col("status").isNotNull()).select(*CLASS_MARK_KEY, "status")
     return keep_days({"class_attendance": marked}, recount, STATUS_COUNTS_SCHEMA, table_path, progress_path)
@@ -193,7 +194,7 @@ def _keep_register_counts(
     registers = {name: getattr(tables, name).where(marked).drop("note") for name in ("class_attendance", "homeroom_attendance")}
 
     def recount(arrived: dict[str, DataFrame]) -> DataFrame:
-        now = tables.with_marks(**arrived)
+        now = tables.with_marks(**arrived, stored_lessons=arrived["class_attendance"], stored_homerooms=arrived["homeroom_attendance"])
         lessons, homerooms = records.class_records(now, window, notes=False), records.homeroom_records(now, window, notes=False)
         return report(reconcile.daily_register_counts(reconcile.register_days(lessons, homerooms, absent_status)))
 

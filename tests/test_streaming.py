@@ -190,3 +190,11 @@ def test_a_replayed_batch_changes_no_count_and_needs_no_state(spark, scratch_dir
     _arrive(incoming, "part3.parquet", [(0, 1, days[0], 1, "Late", None), (9, 1, days[0], 1, "Late", None)], CLASS_ARROW)
     after = stream_status_counts(read_stream(spark, incoming, SCHEMAS["class_attendance"]), table, progress)
     assert sorted(map(repr, after.collect())) == sorted(r.replace("marks=3", "marks=4") if "5, 4)" in r and "Late" in r else r for r in expected)
+
+
+def test_repeated_rows_are_dropped_when_they_are_counted_only(spark, scratch_dir):
+    incoming, table, progress = (os.path.join(scratch_dir, name) for name in ("register", "counts", "progress"))
+    _arrive(incoming, "part.parquet", [(s % 3, 1, D(2026, 5, 4), 1, "Late", None) for s in range(6)], CLASS_ARROW)
+    result = stream_status_counts(read_stream(spark, incoming, SCHEMAS["class_attendance"]), table, progress)
+    assert [r.marks for r in result.collect()] == [3]
+    assert spark.read.parquet(os.path.join(progress, ARRIVALS, "class_attendance", "*")).count() == 6
