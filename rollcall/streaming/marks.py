@@ -173,7 +173,9 @@ def stream_status_counts(marks: DataFrame, table_path: str, progress_path: str)
     """
 
     def recount(arrived: dict[str, DataFrame]) -> DataFrame:
-        return arrived["class_attendance"].dropDuplicates().groupBy("date", "status").agg(F.count(F.lit(1)).alias("marks"))
+        rows = arrived["class_attendance"]
+        distinct = rows.repartition(*records.tasks_for(rows), "class_id", "student_id").dropDuplicates()
+        return distinct.groupBy("date", "status").agg(F.count(F.lit(1)).alias("marks"))
 
     marked = marks.where(F.col("status").isNotNull()).select(*CLASS_MARK_KEY, "status")
     return keep_days({"class_attendance": marked}, recount, STATUS_COUNTS_SCHEMA, table_path, progress_path)

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import DateType, LongType, StringType
 
+from rollcall.operators import records
 from rollcall.operators.refresh import latest_versions
 from rollcall.plans import jobs
 from rollcall.sources.tables import CLASS_MARK_KEY, SCHEMAS, schema_of
@@ -198,3 +199,14 @@ def test_repeated_rows_are_dropped_when_they_are_counted_only(spark, scratch_dir
     result = stream_status_counts(read_stream(spark, incoming, SCHEMAS["class_attendance"]), table, progress)
     assert [r.marks for r in result.collect()] == [3]
     assert spark.read.parquet(os.path.join(progress, ARRIVALS, "class_attendance", "*")).count() == 6
+
+
+def test_streamed_marks_are_dealt_to_tasks_by_their_rows(spark, scratch_dir, monkeypatch):
+    asked, tasks_for = [], records.tasks_for
+    monkeypatch.setattr(records, "MARKS_PER_TASK", 2)
+    monkeypatch.setattr(records, "MOST_LEFT_TO_SPARK", 0)
+    monkeypatch.setattr(records, "tasks_for", lambda rows: asked.append(tasks_for(rows)) or asked[-1])
+    incoming, table, progress = (os.path.join(scratch_dir, name) for name in ("register", "counts", "progress"))
+    _arrive(incoming, "part.parquet", [(s % 5, 1, D(2026, 5, 4), 1, "Late", None) for s in range(6)], CLASS_ARROW)
+    result = stream_status_counts(read_stream(spark, incoming, SCHEMAS["class_attendance"]), table, progress)
+    assert [r.marks for r in result.collect()] == [5] and asked == [[3]]
