@@ -78,6 +78,21 @@ def test_search_finds_texts_with_changed_words(spark):
     assert near.count() == sum(round(300 * r) for r in recall.values())
 
 
+def test_search_leaves_out_no_texts_that_share_enough(spark):
+    """Made-up texts of which every pair shares a little more than SIMILARITY of its word pairs."""
+    rng = random.Random(6)
+    rows = []
+    for i in range(1000):
+        text = _words(rng, 240)
+        copy = list(text)
+        for at in range(10, 240, 20):  # 12 changed words alter 24 of 240 pairs: 216 of 264 are shared
+            copy[at] = "changed" + copy[at]
+        rows.append((i, " ".join(text), " ".join(copy)))
+    found = simhash.add_fingerprints(spark.createDataFrame(rows, "id long, a string, b string"), {"a": "a", "b": "b"}).checkpoint()
+    near = simhash.near_fingerprints(found.selectExpr("a AS fingerprint"), found.selectExpr("b AS fingerprint"))
+    assert found.join(near, (F.col("a") == F.col("query")) & (F.col("b") == F.col("near"))).count() == 1000
+
+
 def test_odd_rows(documents):
     texts = [None, "", "one", "One", " one\t", "one two", "two one", "long text " * 100_000]
     frame = documents(texts).withColumn("fingerprint", F.lit("old"))
