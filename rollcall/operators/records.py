@@ -16,9 +16,11 @@ marks are then dealt out once, by class and student: repeated rows are dropped
 and the enrolment joined on that same partitioning, and a class that the whole
 school attends is spread over its students. Marks compress so well that Spark, which packs
 tasks by their bytes, would give one task tens of millions of them; so a large register is
-dealt to a number of tasks that grows with its rows. Homeroom marks are dealt out in the same
-way, by student and year group. Counts leave the notes out (`notes=False`), so long texts stay
-out of the shuffle.
+dealt to a number of tasks that grows with its rows. That number stays within
+`spark.shuffle.sort.bypassMergeThreshold`: up to there, a task that reads marks writes each one
+straight to its target, but beyond, it gathers and sorts all that it reads in memory. Homeroom
+marks are dealt out in the same way, by student and year group. Counts leave the notes out
+(`notes=False`), so long texts stay out of the shuffle.
 """
 
 from __future__ import annotations
@@ -79,7 +81,10 @@ def live_enrolments(membership: DataFrame) -> DataFrame:
 
 def tasks_for(stored: DataFrame | None) -> list[int]:
     """The number of tasks that so many marks ask for; none if they are few, or not stored."""
-    tasks = stored.count() // MARKS_PER_TASK if stored is not None else 0
+    if stored is None:
+        return []
+    most = int(stored.sparkSession.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    tasks = min(stored.count() // MARKS_PER_TASK, most)
     # Spark may join the tasks of a small register, but not those of a given number.
     return [tasks] if tasks > MOST_LEFT_TO_SPARK else []
 

@@ -241,3 +241,9 @@ def test_large_homeroom_registers_are_dealt_to_more_tasks(tables, monkeypatch, c
     tasks = tables.homeroom_attendance.where(WEEK.contains(F.col("date"))).count()
     assert capsys.readouterr().out.count(f", {tasks}), REPARTITION_BY_NUM") == 2  # marks and students
     assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
+
+
+def test_no_more_tasks_than_marks_are_written_straight_to(spark, monkeypatch):
+    monkeypatch.setattr(records, "MARKS_PER_TASK", 1)
+    assert records.tasks_for(spark.range(150)) == [150]
+    assert records.tasks_for(spark.range(300)) == [200]
