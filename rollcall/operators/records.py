@@ -19,7 +19,8 @@ tasks by their bytes, would give one task tens of millions of them; so a large r
 dealt to a number of tasks that grows with its rows. That number stays within
 `spark.shuffle.sort.bypassMergeThreshold`: up to there, a task that reads marks writes each one
 straight to its target, but beyond, it gathers and sorts all that it reads in memory. Homeroom
-marks are dealt out in the same way, by student and year group. Counts leave the notes out
+marks are dealt out in the same way, by student and year group. The roster's part of each task
+is small, so marks are looked up in a hash table of it and needn't be sorted. Counts leave the notes out
 (`notes=False`), so long texts stay out of the shuffle.
 """
 
@@ -115,7 +116,8 @@ def _enrolled_class_marks(
     if not bucketed:
         tasks = _tasks(tables.stored_lessons, window)
         marks = marks.repartition(*tasks, *keys)
-        enrolments = enrolments.repartition(*tasks, *keys) if tasks else enrolments  # else the marks would be dealt out again
+        if tasks:  # else the marks would be dealt out again
+            enrolments = enrolments.repartition(*tasks, *keys).hint("shuffle_hash")
     return marks.dropDuplicates().join(enrolments, keys)
 
 
@@ -165,7 +167,7 @@ def homeroom_records(
     )
     students, keys = _student_columns(tables.student), ["student_key", "year_group_id"]
     if tasks := _tasks(tables.stored_homerooms, window):
-        marks, students = marks.repartition(*tasks, *keys), students.repartition(*tasks, *keys)
+        marks, students = marks.repartition(*tasks, *keys), students.repartition(*tasks, *keys).hint("shuffle_hash")
     # A school has a handful of year groups, so this side is always small.
     year_groups = F.broadcast(
         tables.year_group.select(

@@ -247,3 +247,12 @@ def test_no_more_tasks_than_marks_are_written_straight_to(spark, monkeypatch):
     monkeypatch.setattr(records, "MARKS_PER_TASK", 1)
     assert records.tasks_for(spark.range(150)) == [150]
     assert records.tasks_for(spark.range(300)) == [200]
+
+
+def test_marks_of_large_registers_are_not_sorted_to_join_the_roster(tables, monkeypatch, capsys):
+    monkeypatch.setattr(records, "MARKS_PER_TASK", 1)
+    monkeypatch.setattr(records, "MOST_LEFT_TO_SPARK", 0)
+    stored = tables.with_marks(stored_lessons=tables.class_attendance, stored_homerooms=tables.homeroom_attendance)
+    for build in (records.class_records, records.homeroom_records):
+        build(stored, WEEK).explain()
+        assert "ShuffledHashJoin" in capsys.readouterr().out
